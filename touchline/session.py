@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from the session (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Jobs never fall back to a
-    machine-local temporary folder: on a cluster that would lose data when
-    an executor goes away.
+    ``spark.checkpoint.dir`` setting). On a cluster jobs never fall back to
+    a machine-local temporary folder, which would lose data when an executor
+    goes away; only a local session gets a scratch folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -27,6 +28,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A local session runs every task on this machine, so a local folder
+        # is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (a shared folder) before running jobs that write"

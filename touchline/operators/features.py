@@ -24,6 +24,7 @@ FORM_COLUMNS = ["match_id", "date", "league_code", "home_team", "away_team", "re
                 "home_conceded_avg", "away_conceded_avg", "home_advantage"]
 
 _TIE_COLUMNS = [c for c in CURATED_COLUMNS if c not in ("date", "match_id")]
+COPY = "_copy"
 
 
 def form_order(descending: bool = False) -> list[Column]:
@@ -31,9 +32,17 @@ def form_order(descending: bool = False) -> list[Column]:
     curated columns ascending with NULLs first. ``descending`` reverses it."""
     if not descending:
         return ([F.col("date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
-                + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS])
+                + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS] + [F.col(COPY).asc()])
     return ([F.col("date").desc_nulls_first(), F.col("match_id").desc_nulls_first()]
-            + [F.col(c).desc_nulls_last() for c in _TIE_COLUMNS])
+            + [F.col(c).desc_nulls_last() for c in _TIE_COLUMNS] + [F.col(COPY).desc()])
+
+
+def with_copy_index(rows: DataFrame) -> DataFrame:
+    """Number exact copies of a row 1..k (``_copy``) so that every window over
+    match rows sees one total order: both side windows then agree on which
+    copy came first. Copies are few, so partitions on all columns are small."""
+    w = Window.partitionBy(*CURATED_COLUMNS).orderBy(F.lit(1))
+    return rows.withColumn(COPY, F.row_number().over(w))
 
 
 def form_features(curated: DataFrame, window: int = 5, by_league: bool = False) -> DataFrame:
@@ -42,7 +51,7 @@ def form_features(curated: DataFrame, window: int = 5, by_league: bool = False)
     ``by_league`` restricts a team's history to the current row's league, as
     per-league models use it; otherwise histories cross leagues.
     """
-    fin = curated.where(E.finished()).select(*CURATED_COLUMNS)
+    fin = with_copy_index(curated.where(E.finished()).select(*CURATED_COLUMNS))
     part = ["league_code"] if by_league else []
     order = form_order()
     w_home = Window.partitionBy(*part, "home_team").orderBy(*order).rowsBetween(-window, -1)

@@ -1 +1,253 @@
-"""Streaming jobs (placeholder while being written)."""
+"""Streaming jobs: keep curated tables, league tables, landings and features
+current while files land.
+
+Each job reads landed Parquet files as a stream and processes them in
+micro-batches with a checkpoint, so a stopped job resumes where it left off
+and a replayed batch rewrites exactly what it wrote before.
+
+Jobs whose result can change for rows already seen (a newer snapshot of a
+match, a late earlier match in a team's form history) follow one pattern:
+the batch is appended to a log keyed by batch id (a replay overwrites its
+own folder), and the partitions the batch touches (its leagues, or its
+league and run-date folders) are recomputed from the log with the same
+code as the batch job and written with dynamic partition overwrite. The
+maintained table therefore equals the batch result over everything seen.
+
+The weekly goal trend needs no retraction: it is a running streaming
+aggregation (sum and count per ISO week) without a watermark, so rows that
+arrive long after their week are still counted; its state is one row per
+calendar week.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from touchline.functions import expressions as E
+from touchline.functions.schema import (CURATED_COLUMNS, CURATED_SCHEMA, RESPONSE_SCHEMA,
+                                        SNAPSHOT_SCHEMA)
+from touchline.operators import dedupe as D
+from touchline.operators import features as FT
+from touchline.operators import standings as S
+from touchline.operators.normalize import normalize_docs
+from touchline.plans.curation import _landing_winners
+from touchline.session import ensure_utc, work_dir
+from touchline.sources import sinks as K
+from touchline.sources import snapshots as SN
+
+VERSION_COLUMNS = CURATED_COLUMNS + ["run_date", "landed_at", "pos", "doc"]
+VERSION_SCHEMA = T.StructType(
+    CURATED_SCHEMA.fields + [T.StructField("run_date", T.DateType()),
+                             T.StructField("landed_at", T.TimestampType()),
+                             T.StructField("pos", T.LongType()),
+                             T.StructField("doc", T.StringType())])
+LATEST_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("run_date", T.DateType())])
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
+                max_files: int | None = None) -> DataFrame:
+    """Parquet files landing under ``path`` as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
+def _run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None] | None = None,
+         mode: str = "append") -> None:
+    """Process everything available now, in micro-batches, then stop."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
+    query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _log(df: DataFrame, log_root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+
+
+def _read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", log_root).parquet(log_root)
+
+
+def _touched(df: DataFrame, cols: list[str]) -> list[tuple]:
+    """Distinct partition keys of one micro-batch (a bounded list: leagues or
+    league and run-date folders)."""
+    return [tuple(r) for r in df.select(*cols).distinct().collect()]
+
+
+def _overwrite_partitions(df: DataFrame, path: str, parts: list[str]) -> None:
+    (df.hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+# --- latest versions of matches and live league tables ----------------------
+
+def curate_stream(spark: SparkSession, records: DataFrame, target: str,
+                  with_standings: bool = False) -> None:
+    """Maintain the latest version of every match under ``target/current``
+    (partitioned by league) from a stream of snapshot records; optionally
+    also every league table under ``target/standings``."""
+    versions = normalize_docs(SN.raw_scan(records), keep=["run_date", "landed_at", "pos", "doc"])
+    log_root, current = f"{target}/_versions", f"{target}/current"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _log(batch.select(*VERSION_COLUMNS), log_root, batch_id)
+        leagues = [k[0] for k in _touched(batch, ["league_code"])]
+        if not leagues:
+            return
+        seen = _read_log(spark, log_root, VERSION_SCHEMA).where(_in("league_code", leagues))
+        latest = D.dedupe_snapshots(seen)
+        _overwrite_partitions(latest, current, ["league_code"])
+        if with_standings:
+            table = spark.read.schema(LATEST_SCHEMA).parquet(current).where(_in("league_code", leagues))
+            _overwrite_partitions(S.standings(table, by=["league_code", "season"]),
+                                  f"{target}/standings", ["league_code"])
+
+    _run(versions, f"{target}/_checkpoint", on_batch)
+
+
+def _in(col: str, values: list) -> F.Column:
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if len(known) < len(values) else cond
+
+
+def read_latest(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(LATEST_SCHEMA).parquet(f"{target}/current").select(*LATEST_SCHEMA.fieldNames())
+
+
+STANDINGS_SCHEMA = T.StructType([
+    T.StructField("season", T.LongType()), T.StructField("team", T.StringType()),
+    T.StructField("played", T.LongType()), T.StructField("won", T.LongType()),
+    T.StructField("drawn", T.LongType()), T.StructField("lost", T.LongType()),
+    T.StructField("goals_for", T.LongType()), T.StructField("goals_against", T.LongType()),
+    T.StructField("goal_diff", T.LongType()), T.StructField("points", T.LongType()),
+    T.StructField("rank", T.IntegerType()), T.StructField("league_code", T.StringType())])
+
+
+def stream_curate_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the stored snapshot records and return the maintained table of
+    latest match versions."""
+    ensure_utc(spark)
+    target = target or work_dir(spark, "stream_curated")
+    curate_stream(spark, file_stream(spark, root, SNAPSHOT_SCHEMA, "match_snapshots.parquet"), target)
+    return read_latest(spark, target)
+
+
+def stream_live_standings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the stored snapshot records and return the league tables kept
+    current from each match's latest version."""
+    ensure_utc(spark)
+    target = target or work_dir(spark, "stream_standings")
+    curate_stream(spark, file_stream(spark, root, SNAPSHOT_SCHEMA, "match_snapshots.parquet"),
+                  target, with_standings=True)
+    return spark.read.schema(STANDINGS_SCHEMA).parquet(f"{target}/standings").select(
+        "league_code", "season", *S.TABLE_COLUMNS)
+
+
+# --- landing responses ------------------------------------------------------------
+
+def land_stream(spark: SparkSession, responses: DataFrame, target: str) -> None:
+    """Land streamed API responses under ``target/raw`` per league and run
+    date; a folder is rewritten whenever a batch brings a response for it."""
+    log_root, raw = f"{target}/_responses", f"{target}/raw"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _log(batch, log_root, batch_id)
+        keys = batch.select(F.upper("competition_code").alias("league_code"),
+                            F.to_date("requested_at").alias("run_date")).distinct()
+        seen = _read_log(spark, log_root, RESPONSE_SCHEMA)
+        winners = _landing_winners(seen).join(keys, ["league_code", "run_date"], "left_semi")
+        lines = winners.select("league_code", "run_date",
+                               F.posexplode("matches").alias("pos", "elem")).select(
+            "league_code", "run_date", "pos", F.to_json("elem").alias("line"))
+        if not lines.isEmpty():
+            K.land_records(lines, raw)
+
+    _run(responses, f"{target}/_checkpoint", on_batch)
+
+
+def stream_land_responses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the stored API responses into landed files; returns the landed
+    response and record count per league and run date."""
+    ensure_utc(spark)
+    target = target or work_dir(spark, "stream_raw")
+    land_stream(spark, file_stream(spark, root, RESPONSE_SCHEMA, "api_responses.parquet"), target)
+    landed = K.read_landed(spark, f"{target}/raw").groupBy("league_code", "run_date").agg(
+        F.count(F.lit(1)).alias("records"))
+    ids = _landing_winners(_read_log(spark, f"{target}/_responses", RESPONSE_SCHEMA)).select(
+        "league_code", "run_date", "response_id")
+    return landed.join(ids, ["league_code", "run_date"], "inner").select(
+        "league_code", "run_date", "response_id", "records")
+
+
+# --- weekly goal trend -------------------------------------------------------------
+
+WEEKLY_SCHEMA = "year int, week int, avg_goals double, n_matches bigint, label string"
+
+
+def weekly_stream(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Running goals per ISO week; every batch rewrites the (small) trend table."""
+    fin = rows.where(E.finished() & F.col("date").isNotNull())
+    agg = fin.groupBy(E.iso_year("date").alias("year"), E.iso_week("date").alias("week")).agg(
+        F.sum("total_goals").alias("_goals"), F.count("total_goals").alias("n_matches"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select("year", "week", E.ratio("_goals", "n_matches").alias("avg_goals"),
+                           "n_matches", E.week_label("year", "week").alias("label"))
+        out.write.mode("overwrite").parquet(f"{target}/weekly")
+
+    _run(agg, f"{target}/_checkpoint", on_batch, mode="complete")
+
+
+def stream_weekly_goals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the stored curated rows into the weekly goal trend."""
+    ensure_utc(spark)
+    target = target or work_dir(spark, "stream_weekly")
+    weekly_stream(spark, file_stream(spark, root, CURATED_SCHEMA, "curated_matches.parquet"), target)
+    return spark.read.schema(WEEKLY_SCHEMA).parquet(f"{target}/weekly")
+
+
+# --- rolling form ------------------------------------------------------------------
+
+FORM_SCHEMA = T.StructType([
+    T.StructField("match_id", T.LongType()), T.StructField("date", T.TimestampType()),
+    T.StructField("home_team", T.StringType()), T.StructField("away_team", T.StringType()),
+    T.StructField("result", T.StringType()),
+    *[T.StructField(c, T.DoubleType()) for c in
+      ["home_form", "away_form", "home_goals_avg", "away_goals_avg",
+       "home_conceded_avg", "away_conceded_avg"]],
+    T.StructField("home_advantage", T.IntegerType()), T.StructField("league_code", T.StringType())])
+
+
+def form_stream(spark: SparkSession, rows: DataFrame, target: str, window: int = 5) -> None:
+    """Keep per-league rolling form current: each batch's leagues are
+    recomputed from every row seen, so a late row earlier in a team's
+    history updates the features of the rows after it."""
+    log_root, table = f"{target}/_rows", f"{target}/form"
+    fin = rows.where(E.finished()).select(*CURATED_COLUMNS)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _log(batch, log_root, batch_id)
+        leagues = [k[0] for k in _touched(batch, ["league_code"])]
+        if not leagues:
+            return
+        seen = _read_log(spark, log_root, CURATED_SCHEMA).where(_in("league_code", leagues))
+        form = FT.rolling_form(seen, window, by_league=True)
+        _overwrite_partitions(form, table, ["league_code"])
+
+    _run(fin, f"{target}/_checkpoint", on_batch)
+
+
+def stream_rolling_form(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the stored curated rows into per-league rolling form features."""
+    ensure_utc(spark)
+    target = target or work_dir(spark, "stream_form")
+    form_stream(spark, file_stream(spark, root, CURATED_SCHEMA, "curated_matches.parquet"), target)
+    return spark.read.schema(FORM_SCHEMA).parquet(f"{target}/form").select(*FT.FORM_COLUMNS)

@@ -22,10 +22,19 @@ from touchline.sources import snapshots as SN
 from touchline.sources.tables import curated, read_curated, read_table
 
 
-def _latest_versions(spark: SparkSession, root: str) -> DataFrame:
+def _versions(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     scanned = SN.raw_scan(read_table(spark, root, "match_snapshots"))
-    versions = normalize_docs(scanned, keep=["run_date", "landed_at", "pos", "doc"])
+    return normalize_docs(scanned, keep=["run_date", "landed_at", "pos", "doc"])
+
+
+def _latest_versions(spark: SparkSession, root: str, what: str | None = None) -> DataFrame:
+    """Latest version of every match. With ``what``, empty input is refused
+    first; the probe runs on the normalised records (no shuffle), which are
+    empty exactly when the deduplicated result is."""
+    versions = _versions(spark, root)
+    if what is not None:
+        K.refuse_empty(versions, what)
     return D.dedupe_snapshots(versions)
 
 
@@ -47,8 +56,8 @@ def curate_snapshots(spark: SparkSession, root: str, target: str | None = None)
     written table.
     """
     target = target or work_dir(spark, "curated")
-    latest = _latest_versions(spark, root)
-    K.write_curated(latest, target)
+    latest = _latest_versions(spark, root, "curated table")
+    K.write_curated(latest, target, checked=True)
     bad = quarantine_docs(SN.raw_scan(read_table(spark, root, "match_snapshots")))
     bad.write.mode("overwrite").parquet(target.rstrip("/") + "_quarantine")
     return _curated_audit(read_curated(spark, target))
@@ -61,9 +70,7 @@ def serving_export(spark: SparkSession, root: str, target: str | None = None) ->
     The previous export is replaced; no records at all is an error.
     """
     target = target or work_dir(spark, "serving")
-    latest = _latest_versions(spark, root).select(*CURATED_COLUMNS)
-    if latest.isEmpty():
-        raise K.EmptyInputError("no records to export")
+    latest = _latest_versions(spark, root, "serving export").select(*CURATED_COLUMNS)
     latest.hint("rebalance", "league_code").write.mode("overwrite") \
         .partitionBy("league_code").parquet(target)
     back = read_curated(spark, target)

@@ -187,7 +187,7 @@ def _league_rows(spark: SparkSession, path: str, league: str) -> DataFrame:
 
 
 def train_models_by_league(spark: SparkSession, root: str, models_root: str | None = None,
-                           workers: int = 4) -> LeagueModels:
+                           workers: int = 8) -> LeagueModels:
     """Fit, select and save one model per league with enough training rows."""
     models_root = models_root or work_dir(spark, "league_models")
     path = league_training_rows(spark, root)

@@ -28,7 +28,7 @@ class EmptyInputError(ValueError):
     """Raised when a writer is given no rows; nothing is written."""
 
 
-def _refuse_empty(df: DataFrame, what: str) -> None:
+def refuse_empty(df: DataFrame, what: str) -> None:
     if df.isEmpty():
         raise EmptyInputError(f"refusing to write an empty {what}")
 
@@ -38,11 +38,16 @@ def _dynamic_overwrite(df: DataFrame, parts: list[str]):
             .option("partitionOverwriteMode", "dynamic").partitionBy(*parts))
 
 
-def write_curated(df: DataFrame, path: str) -> None:
+def write_curated(df: DataFrame, path: str, checked: bool = False) -> None:
     """Write curated rows partitioned by league and season (NULL season is its
-    own partition), replacing only the partitions present in ``df``."""
+    own partition), replacing only the partitions present in ``df``.
+
+    ``checked`` says the caller already refused empty input on a cheaper
+    plan, so the emptiness probe is not run on ``df`` itself.
+    """
     rows = df.select(*CURATED_COLUMNS)
-    _refuse_empty(rows, "curated table")
+    if not checked:
+        refuse_empty(rows, "curated table")
     _dynamic_overwrite(rows, ["league_code", "season"]).parquet(path)
 
 
@@ -66,7 +71,7 @@ def write_date_partitioned(df: DataFrame, path: str) -> None:
     Rows without a date are not written; no dated rows is an error.
     """
     dated = with_date_parts(df.where(F.col("date").isNotNull()).select(*CURATED_COLUMNS))
-    _refuse_empty(dated, "date-partitioned table")
+    refuse_empty(dated, "date-partitioned table")
     _dynamic_overwrite(dated, DATE_PARTS).parquet(path)
 
 
@@ -83,7 +88,7 @@ def land_records(records: DataFrame, path: str) -> None:
     order, so a file is a faithful copy of the array it came from; a later
     landing of the same day replaces the folder.
     """
-    _refuse_empty(records, "landing")
+    refuse_empty(records, "landing")
     (records.repartition("league_code", "run_date")
      .sortWithinPartitions("league_code", "run_date", "pos")
      .select("league_code", "run_date", "line")

@@ -187,7 +187,7 @@ def _league_rows(spark: SparkSession, path: str, league: str) -> DataFrame:
 
 
 def train_models_by_league(spark: SparkSession, root: str, models_root: str | None = None,
-                           workers: int = 8) -> LeagueModels:
+                           workers: int = 4) -> LeagueModels:
     """Fit, select and save one model per league with enough training rows."""
     models_root = models_root or work_dir(spark, "league_models")
     path = league_training_rows(spark, root)
@@ -231,15 +231,16 @@ def train_league_models(spark: SparkSession, root: str, models_root: str | None
     return train_models_by_league(spark, root, models_root).metrics
 
 
-def persist_model(spark: SparkSession, root: str, models_root: str | None = None) -> DataFrame:
+def persist_model(spark: SparkSession, root: str, models_root: str | None = None,
+                  workers: int = 8) -> DataFrame:
     """Save each league's chosen model, reload it, and check that the reloaded
     model gives the same probabilities (within 1e-12) on the league's test rows."""
     trained = train_models_by_league(spark, root, models_root)
-    out = []
-    for league, (name, target) in sorted(trained.models.items()):
+
+    def check(item):
+        league, (name, target) = item
         rows = _league_rows(spark, trained.rows_path, league)
-        n = rows.count()
-        test = M.split(rows, n, FRACTION).where(F.col("split") == "test")
+        test = M.split(rows, rows.count(), FRACTION).where(F.col("split") == "test")
         saved = M.predict(trained.fitted[league], test, ["position"])
         again = M.predict(PipelineModel.load(target), test, ["position"])
         diff = (saved.alias("a").join(again.alias("b"), "position")
@@ -247,7 +248,10 @@ def persist_model(spark: SparkSession, root: str, models_root: str | None = None
                                    F.abs(F.col("a.p_draw") - F.col("b.p_draw")),
                                    F.abs(F.col("a.p_away") - F.col("b.p_away"))).alias("d"))
                 .agg(F.max("d")).first()[0])
-        out.append((league, f"{name}_match_predictor", diff is None or diff <= 1e-12))
+        return league, f"{name}_match_predictor", diff is None or diff <= 1e-12
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        out = list(pool.map(check, sorted(trained.models.items())))
     return spark.createDataFrame(out, "league_code string, model_name string, reload_equal boolean")
 
 

@@ -88,3 +88,16 @@ def test_baseline_edges(spark):
     noh = spark.createDataFrame([("FINISHED", "A"), ("FINISHED", None)], schema)
     assert A.baseline(allh).first()["baseline"] == 1.0
     assert A.baseline(noh).first()["baseline"] == 0.0
+
+
+def test_rolling_form_when_history_spans_many_years(spark):
+    """Same league with a match every 200 days: a team's previous five
+    matches now lie in earlier years, and the values must not change."""
+    spread = frame(spark).withColumn(
+        "date", M.F.expr("timestamp'2010-01-01 00:00:00' + make_interval(0, 0, 0, int((match_id - 1) * 200))"))
+    out = {r.match_id: r for r in FT.rolling_form(spread).collect()}
+    for mid, want in FORM.items():
+        r = out[mid]
+        got = (r.home_form, r.away_form, r.home_goals_avg, r.away_goals_avg,
+               r.home_conceded_avg, r.away_conceded_avg)
+        assert [round(x, 4) for x in got] == pytest.approx(list(want), abs=1e-4), mid

@@ -6,9 +6,9 @@ conceded. Windows are row frames ``(-5, -1)`` over a total order, so the
 current match is never included and ties in kick-off time are settled
 deterministically. A NULL value takes a slot but is left out of the mean.
 
-The two sides are two window specs (one per side), i.e. two shuffles on the
-team key. A team's rows are bounded by its calendar (a few dozen matches a
-season), so team partitions stay small even when one league dominates.
+Each side is windowed per (team, year) with a small carry-over window for
+the first rows of each year (see ``_side_means``), so no team's whole
+history has to sit in one task.
 """
 
 from __future__ import annotations
@@ -53,28 +53,50 @@ def form_features(curated: DataFrame, window: int = 5, by_league: bool = False)
     """
     fin = with_copy_index(curated.where(E.finished()).select(*CURATED_COLUMNS))
     part = ["league_code"] if by_league else []
+    home = _side_means(fin, part, "home_team", window, {
+        "home_form": E.home_points("result"),
+        "home_goals_avg": F.col("home_goals"),
+        "home_conceded_avg": F.col("away_goals")})
+    both = _side_means(home, part, "away_team", window, {
+        "away_form": E.away_points("result"),
+        "away_goals_avg": F.col("away_goals"),
+        "away_conceded_avg": F.col("home_goals")})
+    return both.withColumn("home_advantage", F.lit(1))
+
+
+def _side_means(rows: DataFrame, part: list[str], team: str, window: int,
+                values: dict[str, Column]) -> DataFrame:
+    """Means of ``values`` over each row's previous ``window`` rows of the same
+    ``team`` (in form order), computed without one task per team.
+
+    Rows are windowed within (team, calendar year of the kick-off), so even a
+    team holding a large share of all rows spreads over many tasks. Only the
+    first ``window`` rows of a year need rows of earlier years; those come
+    from a second window over the first and last ``window`` rows of every
+    (team, year), a table of at most 2 x window rows per team and year. Its
+    rows preceding a year's first rows are exactly their true predecessors,
+    because a row among the last ``window`` before a year starts is among the
+    last ``window`` of its own year.
+    """
     order = form_order()
-    w_home = Window.partitionBy(*part, "home_team").orderBy(*order).rowsBetween(-window, -1)
-    w_away = Window.partitionBy(*part, "away_team").orderBy(*order).rowsBetween(-window, -1)
-    h_ok, a_ok = F.col("home_team").isNotNull(), F.col("away_team").isNotNull()
-
-    def home_mean(x):
-        return F.when(h_ok, F.avg(x).over(w_home))
-
-    def away_mean(x):
-        return F.when(a_ok, F.avg(x).over(w_away))
-
-    with_home = fin.withColumns({
-        "home_form": home_mean(E.home_points("result")),
-        "home_goals_avg": home_mean(F.col("home_goals")),
-        "home_conceded_avg": home_mean(F.col("away_goals")),
-    })
-    return with_home.withColumns({
-        "away_form": away_mean(E.away_points("result")),
-        "away_goals_avg": away_mean(F.col("away_goals")),
-        "away_conceded_avg": away_mean(F.col("home_goals")),
-        "home_advantage": F.lit(1),
+    chunk = F.coalesce(F.year("date"), F.lit(1 << 30))
+    ok = F.col(team).isNotNull()
+    cols = rows.columns
+    in_chunk = Window.partitionBy(*part, team, "_chunk").orderBy(*order)
+    whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = in_chunk.rowsBetween(-window, -1)
+    staged = rows.withColumn("_chunk", chunk).withColumns({
+        "_rn": F.row_number().over(in_chunk),
+        "_n": F.count(F.lit(1)).over(whole),
+        **{name: F.when(ok, F.avg(v).over(prev)) for name, v in values.items()},
     })
+    inner = staged.where(F.col("_rn") > window).select(*cols, *values)
+    edges = staged.where((F.col("_rn") <= window) | (F.col("_rn") > F.col("_n") - window))
+    across = Window.partitionBy(*part, team).orderBy(*order).rowsBetween(-window, -1)
+    heads = (edges.select(*cols, "_rn",
+                          *[F.when(ok, F.avg(v).over(across)).alias(name) for name, v in values.items()])
+             .where(F.col("_rn") <= window).select(*cols, *values))
+    return inner.unionByName(heads)
 
 
 def rolling_form(curated: DataFrame, window: int = 5, by_league: bool = False) -> DataFrame:

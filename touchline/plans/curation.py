@@ -19,7 +19,7 @@ from touchline.session import ensure_utc, work_dir
 from touchline.sources import responses as R
 from touchline.sources import sinks as K
 from touchline.sources import snapshots as SN
-from touchline.sources.tables import curated, read_curated, read_table
+from touchline.sources.tables import curated, read_curated, read_table, table_exists
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
@@ -224,14 +224,14 @@ def _merge_unkeyed(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def merge_snapshots_into_curated(spark: SparkSession, root: str,
                                  target: str | None = None) -> DataFrame:
-    """Merge the latest snapshot versions into a curated table.
+    """Merge the latest snapshot versions into a curated table at ``target``.
 
-    Without ``target`` the stored curated rows are first written to a fresh
-    partitioned table, which is then merged in place.
+    A target that does not exist yet (or no target: a fresh folder) starts
+    as a partitioned copy of the stored curated rows, then is merged in place.
     """
     ensure_utc(spark)
-    if target is None:
-        target = work_dir(spark, "merged")
+    target = target or work_dir(spark, "merged")
+    if not table_exists(spark, target):
         K.write_curated(curated(spark, root), target)
     return merge_into_curated(spark, target, _latest_versions(spark, root))
 

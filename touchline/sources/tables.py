@@ -63,6 +63,17 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*CURATED_COLUMNS)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path`` (plans the read only)."""
+    try:
+        spark.read.schema(CURATED_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if _is_missing_path(exc):
+            return False
+        raise
+    return True
+
+
 def _is_missing_path(exc: AnalysisException) -> bool:
     cond = getattr(exc, "getCondition", None)
     name = cond() if callable(cond) else None

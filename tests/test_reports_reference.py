@@ -59,3 +59,26 @@ def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_dir(), folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, root), run(connect(root), sql))
+
+
+MORE = {
+    "read_curated": (reports.read_curated_table, Q.READ_CURATED_SQL),
+    "fixture_features": (reports.fixture_features, Q.FIXTURE_FEATURES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_match_reference_sql(spark, name, folder):
+    root = os.path.join(data_dir(), folder)
+    job, sql = MORE[name]
+    assert_same_rows(job(spark, root), run(connect(root), sql))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_training_rows_match_reference_sql(spark, folder):
+    from touchline.plans import modelling, modelling_sql
+    root = os.path.join(data_dir(), folder)
+    assert_same_rows(modelling.training_set(spark, root), run(connect(root), modelling_sql.TRAINING_SET_SQL))
+    assert_same_rows(modelling.chronological_split(spark, root),
+                     run(connect(root), modelling_sql.CHRONOLOGICAL_SPLIT_SQL))

@@ -229,8 +229,11 @@ WINDOW wh AS (PARTITION BY {lg}home_team ORDER BY {_FORM_ORDER} ROWS BETWEEN 5 P
 ROLLING_FORM_SQL = _rolling_form_sql(False)
 ROLLING_FORM_BY_LEAGUE_SQL = _rolling_form_sql(True)
 
-LATEST_FORM_SQL = f"""
-WITH feats AS (
+def features_sql(by_league: bool) -> str:
+    """Finished rows with the seven features and ``_o``, their position in
+    form order (histories within each league when ``by_league``)."""
+    lg = "league_code, " if by_league else ""
+    return f"""
   SELECT *, row_number() OVER (ORDER BY {_FORM_ORDER}) AS _o FROM (
     SELECT f.*,
       CASE WHEN home_team IS NOT NULL THEN avg(CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 WHEN 'A' THEN 0 END) OVER wh END AS home_form,
@@ -240,19 +243,45 @@ WITH feats AS (
       CASE WHEN home_team IS NOT NULL THEN avg(away_goals) OVER wh END AS home_conceded_avg,
       CASE WHEN away_team IS NOT NULL THEN avg(home_goals) OVER wa END AS away_conceded_avg
     FROM {FINISHED_COPIES} f
-    WINDOW wh AS (PARTITION BY home_team ORDER BY {_FORM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
-           wa AS (PARTITION BY away_team ORDER BY {_FORM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)) t),
-done AS (SELECT * FROM feats WHERE home_form IS NOT NULL AND away_form IS NOT NULL
-         AND home_goals_avg IS NOT NULL AND away_goals_avg IS NOT NULL
-         AND home_conceded_avg IS NOT NULL AND away_conceded_avg IS NOT NULL)
-SELECT home_team AS team, 'home' AS side, match_id, date, home_form AS form,
+    WINDOW wh AS (PARTITION BY {lg}home_team ORDER BY {_FORM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+           wa AS (PARTITION BY {lg}away_team ORDER BY {_FORM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)) t"""
+
+
+COMPLETE_FEATURES = ("home_form IS NOT NULL AND away_form IS NOT NULL AND home_goals_avg IS NOT NULL "
+             "AND away_goals_avg IS NOT NULL AND home_conceded_avg IS NOT NULL "
+             "AND away_conceded_avg IS NOT NULL")
+
+
+def _latest_form_sql(by_league: bool) -> str:
+    lg = "league_code, " if by_league else ""
+    return f"""
+WITH feats AS ({features_sql(by_league)}),
+done AS (SELECT * FROM feats WHERE {COMPLETE_FEATURES})
+SELECT {lg}home_team AS team, 'home' AS side, match_id, date, home_form AS form,
        home_goals_avg AS goals_avg, home_conceded_avg AS conceded_avg
-FROM done WHERE home_team IS NOT NULL QUALIFY row_number() OVER (PARTITION BY home_team ORDER BY _o DESC) = 1
+FROM done WHERE home_team IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {lg}home_team ORDER BY _o DESC) = 1
 UNION ALL
-SELECT away_team, 'away', match_id, date, away_form, away_goals_avg, away_conceded_avg
-FROM done WHERE away_team IS NOT NULL QUALIFY row_number() OVER (PARTITION BY away_team ORDER BY _o DESC) = 1
+SELECT {lg}away_team, 'away', match_id, date, away_form, away_goals_avg, away_conceded_avg
+FROM done WHERE away_team IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {lg}away_team ORDER BY _o DESC) = 1
+"""
+
+
+LATEST_FORM_SQL = _latest_form_sql(False)
+
+FIXTURE_FEATURES_SQL = f"""
+WITH lf AS ({_latest_form_sql(True)})
+SELECT f.fixture_id, h.form AS home_form, a.form AS away_form, h.goals_avg AS home_goals_avg,
+       a.goals_avg AS away_goals_avg, h.conceded_avg AS home_conceded_avg,
+       a.conceded_avg AS away_conceded_avg, 1 AS home_advantage
+FROM fixtures f
+JOIN lf h ON h.league_code = f.competition_code AND h.team = f.home_team AND h.side = 'home'
+JOIN lf a ON a.league_code = f.competition_code AND a.team = f.away_team AND a.side = 'away'
 """
 
+READ_CURATED_SQL = "SELECT * FROM curated_matches"
+
 CANDIDATE_FIXTURES_SQL = f"""
 WITH h AS (SELECT DISTINCT league_code, home_team FROM {FINISHED} f WHERE home_team IS NOT NULL)
 SELECT a.league_code, a.home_team, b.home_team AS away_team

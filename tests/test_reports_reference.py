@@ -64,6 +64,7 @@ def test_matches_reference_sql(spark, name, folder):
 MORE = {
     "read_curated": (reports.read_curated_table, Q.READ_CURATED_SQL),
     "fixture_features": (reports.fixture_features, Q.FIXTURE_FEATURES_SQL),
+    "standings_by_matchweek": (reports.standings_by_matchweek, Q.STANDINGS_BY_MATCHWEEK_SQL),
 }
 
 

@@ -340,3 +340,34 @@ SELECT * FROM curated_matches
 WHERE league_code = (SELECT league_code FROM top)
   AND CAST(date AS DATE) BETWEEN DATE '2018-09-01' AND DATE '2018-11-30'
 """
+
+STANDINGS_BY_MATCHWEEK_SQL = f"""
+WITH f AS (SELECT *, date_trunc('week', date) AS wk FROM curated_matches
+           WHERE status = 'FINISHED' AND date IS NOT NULL),
+s AS (
+  SELECT league_code, season, wk, home_team AS team, home_goals AS gf, away_goals AS ga,
+         CASE result WHEN 'H' THEN 'W' WHEN 'A' THEN 'L' WHEN 'D' THEN 'D' END AS o FROM f
+  UNION ALL
+  SELECT league_code, season, wk, away_team, away_goals, home_goals,
+         CASE result WHEN 'A' THEN 'W' WHEN 'H' THEN 'L' WHEN 'D' THEN 'D' END FROM f),
+weeks AS (SELECT DISTINCT league_code, season, wk FROM f),
+first AS (SELECT league_code, season, team, min(wk) AS first_wk FROM s
+          WHERE team IS NOT NULL GROUP BY league_code, season, team),
+grid AS (SELECT w.league_code, w.season, w.wk, t.team FROM weeks w JOIN first t
+         ON w.league_code = t.league_code AND w.season IS NOT DISTINCT FROM t.season
+         AND w.wk >= t.first_wk),
+agg AS (
+  SELECT g.league_code, g.season, g.wk, g.team,
+         count(*) FILTER (WHERE s.o IN ('W', 'D', 'L')) AS played,
+         CAST(coalesce(sum(CASE s.o WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END), 0) AS BIGINT) AS points,
+         CAST(coalesce(sum(coalesce(s.gf, 0) - coalesce(s.ga, 0)), 0) AS BIGINT) AS goal_diff,
+         CAST(coalesce(sum(coalesce(s.gf, 0)), 0) AS BIGINT) AS goals_for
+  FROM grid g LEFT JOIN s ON s.league_code = g.league_code AND s.season IS NOT DISTINCT FROM g.season
+                         AND s.team = g.team AND s.wk <= g.wk
+  GROUP BY g.league_code, g.season, g.wk, g.team)
+SELECT league_code, season, CAST(wk AS TIMESTAMP) AS week_start, team, played, points, goal_diff,
+       goals_for,
+       CAST(row_number() OVER (PARTITION BY league_code, season, wk
+                               ORDER BY points DESC, goal_diff DESC, goals_for DESC, team) AS INTEGER) AS rank
+FROM agg
+"""

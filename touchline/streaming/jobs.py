@@ -5,12 +5,18 @@ Each job reads landed Parquet files as a stream and processes them in
 micro-batches with a checkpoint, so a stopped job resumes where it left off
 and a replayed batch rewrites exactly what it wrote before.
 
-Jobs whose result can change for rows already seen (a newer snapshot of a
-match, a late earlier match in a team's form history) follow one pattern:
-the batch is appended to a log keyed by batch id (a replay overwrites its
-own folder), and the partitions the batch touches (its leagues, or its
-league and run-date folders) are recomputed from the log with the same
-code as the batch job and written with dynamic partition overwrite. The
+The latest-version table is an upsert: a match's newest version is a
+maximum under a total order, so each batch merges its versions with the
+stored rows of only the (league, match bucket) partitions it touches. The
+live league tables are recomputed for the leagues a batch touches from that
+table (one row per match), so a newer version retracts the old one.
+
+Jobs whose result depends on rows beside the batch's own (a late earlier
+match shifts a team's form history; a later response replaces a day's
+landing) append the batch to a log keyed by batch id (a replay overwrites
+its own folder) and recompute the partitions the batch touches (its
+leagues, or its league and run-date folders) from the log with the same
+code as the batch job, written with dynamic partition overwrite. Each
 maintained table therefore equals the batch result over everything seen.
 
 The weekly goal trend needs no retraction: it is a running streaming
@@ -38,6 +44,7 @@ from touchline.plans.curation import _landing_winners
 from touchline.session import ensure_utc, work_dir
 from touchline.sources import sinks as K
 from touchline.sources import snapshots as SN
+from touchline.sources.tables import table_exists
 
 VERSION_COLUMNS = CURATED_COLUMNS + ["run_date", "landed_at", "pos", "doc"]
 VERSION_SCHEMA = T.StructType(
@@ -67,8 +74,13 @@ def _run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
-def _log(df: DataFrame, log_root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+def _log(df: DataFrame, log_root: str, batch_id: int, by: list[str] | None = None) -> None:
+    """Append a batch to a log under its own folder (a replay overwrites it),
+    optionally partitioned so later reads prune to the touched keys."""
+    writer = df.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.parquet(f"{log_root}/batch_id={batch_id}")
 
 
 def _read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFrame:
@@ -88,24 +100,70 @@ def _overwrite_partitions(df: DataFrame, path: str, parts: list[str]) -> None:
 
 # --- latest versions of matches and live league tables ----------------------
 
+# Match-id buckets per league in the maintained table: a micro-batch rewrites
+# only the (league, bucket) partitions holding matches it brings.
+BUCKETS = 64
+CURRENT_SCHEMA = T.StructType(
+    [f for f in VERSION_SCHEMA.fields if f.name != "league_code"]
+    + [T.StructField("_batch", T.LongType()), T.StructField("league_code", T.StringType()),
+       T.StructField("bucket", T.IntegerType())])
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("match_id"), F.lit(BUCKETS)).cast("int")
+
+
+def upsert_latest(spark: SparkSession, batch: DataFrame, batch_id: int, current: str) -> list:
+    """Merge one batch of match versions into the maintained latest-version
+    table at ``current`` and return the leagues it touched.
+
+    The newest version is a maximum under a total order, so the new latest
+    row of a match is the newer of its stored row and the batch's versions:
+    only the (league, bucket) partitions holding the batch's matches are
+    read and rewritten (from a staged copy). Records without an id are
+    appended, tagged with the batch id, so a replayed batch replaces rather
+    than repeats them.
+    """
+    v = (batch.select(*VERSION_COLUMNS)
+         .withColumns({"bucket": _bucket(), "_batch": F.lit(batch_id).cast("bigint")}))
+    leagues = [k[0] for k in _touched(v, ["league_code"])]
+    if not leagues:
+        return []
+    cols = CURRENT_SCHEMA.fieldNames()
+    parts = v.select("league_code", "bucket").distinct()
+    if table_exists(spark, current):
+        old = spark.read.schema(CURRENT_SCHEMA).parquet(current).where(_in("league_code", leagues))
+        old = old.join(parts, [old["league_code"].eqNullSafe(parts["league_code"]),
+                               old["bucket"] == parts["bucket"]], "left_semi")
+    else:
+        old = spark.createDataFrame([], CURRENT_SCHEMA)
+    keyed = D.latest_per_key(
+        old.where(F.col("match_id").isNotNull()).select(*cols)
+        .unionByName(v.where(F.col("match_id").isNotNull()).select(*cols)),
+        ["league_code", "match_id"])
+    unkeyed_old = old.where(F.col("match_id").isNull() & (F.col("_batch") != batch_id))
+    merged = (keyed.select(*cols).unionByName(unkeyed_old.select(*cols))
+              .unionByName(v.where(F.col("match_id").isNull()).select(*cols)))
+    stage = work_dir(spark, "stream_stage")
+    merged.write.parquet(stage)
+    _overwrite_partitions(spark.read.schema(CURRENT_SCHEMA).parquet(stage),
+                          current, ["league_code", "bucket"])
+    return leagues
+
+
 def curate_stream(spark: SparkSession, records: DataFrame, target: str,
                   with_standings: bool = False) -> None:
     """Maintain the latest version of every match under ``target/current``
-    (partitioned by league) from a stream of snapshot records; optionally
-    also every league table under ``target/standings``."""
+    from a stream of snapshot records; optionally also every league table
+    under ``target/standings``, recomputed for the leagues a batch touches
+    from their latest versions (one row per match)."""
     versions = normalize_docs(SN.raw_scan(records), keep=["run_date", "landed_at", "pos", "doc"])
-    log_root, current = f"{target}/_versions", f"{target}/current"
+    current = f"{target}/current"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _log(batch.select(*VERSION_COLUMNS), log_root, batch_id)
-        leagues = [k[0] for k in _touched(batch, ["league_code"])]
-        if not leagues:
-            return
-        seen = _read_log(spark, log_root, VERSION_SCHEMA).where(_in("league_code", leagues))
-        latest = D.dedupe_snapshots(seen)
-        _overwrite_partitions(latest, current, ["league_code"])
-        if with_standings:
-            table = spark.read.schema(LATEST_SCHEMA).parquet(current).where(_in("league_code", leagues))
+        leagues = upsert_latest(spark, batch, batch_id, current)
+        if with_standings and leagues:
+            table = read_latest(spark, target).where(_in("league_code", leagues))
             _overwrite_partitions(S.standings(table, by=["league_code", "season"]),
                                   f"{target}/standings", ["league_code"])
 
@@ -119,7 +177,9 @@ def _in(col: str, values: list) -> F.Column:
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(LATEST_SCHEMA).parquet(f"{target}/current").select(*LATEST_SCHEMA.fieldNames())
+    """The maintained latest-version table: curated columns plus run_date."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{target}/current").select(
+        *LATEST_SCHEMA.fieldNames())
 
 
 STANDINGS_SCHEMA = T.StructType([
@@ -234,7 +294,7 @@ def form_stream(spark: SparkSession, rows: DataFrame, target: str, window: int =
     fin = rows.where(E.finished()).select(*CURATED_COLUMNS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _log(batch, log_root, batch_id)
+        _log(batch, log_root, batch_id, ["league_code"])
         leagues = [k[0] for k in _touched(batch, ["league_code"])]
         if not leagues:
             return

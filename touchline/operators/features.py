@@ -6,9 +6,10 @@ conceded. Windows are row frames ``(-5, -1)`` over a total order, so the
 current match is never included and ties in kick-off time are settled
 deterministically. A NULL value takes a slot but is left out of the mean.
 
-Each side is windowed per (team, year) with a small carry-over window for
-the first rows of each year (see ``_side_means``), so no team's whole
-history has to sit in one task.
+Exact copies are collapsed with a count before any window, and each side
+is windowed per (team, year) with a small carry-over window for the first
+rows of each year (see ``form_features``), so neither a team's whole
+history nor a large group of copies has to sit in one task.
 """
 
 from __future__ import annotations
@@ -29,74 +30,144 @@ COPY = "_copy"
 
 def form_order(descending: bool = False) -> list[Column]:
     """Total order of match rows: date, match_id (NULLs last), then the other
-    curated columns ascending with NULLs first. ``descending`` reverses it."""
+    curated columns ascending with NULLs first, then the copy index of exact
+    copies. ``descending`` reverses it."""
+    return form_order_of_rows(descending) + [F.col(COPY).desc() if descending else F.col(COPY).asc()]
+
+
+def form_order_of_rows(descending: bool = False) -> list[Column]:
+    """The form order without the copy index: exact copies tie."""
     if not descending:
         return ([F.col("date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
-                + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS] + [F.col(COPY).asc()])
+                + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS])
     return ([F.col("date").desc_nulls_first(), F.col("match_id").desc_nulls_first()]
-            + [F.col(c).desc_nulls_last() for c in _TIE_COLUMNS] + [F.col(COPY).desc()])
+            + [F.col(c).desc_nulls_last() for c in _TIE_COLUMNS])
 
 
-def with_copy_index(rows: DataFrame) -> DataFrame:
-    """Number exact copies of a row 1..k (``_copy``) so that every window over
-    match rows sees one total order: both side windows then agree on which
-    copy came first. Copies are few, so partitions on all columns are small."""
-    w = Window.partitionBy(*CURATED_COLUMNS).orderBy(F.lit(1))
-    return rows.withColumn(COPY, F.row_number().over(w))
+# Copies expanded per task when a group of exact copies is turned back into rows.
+COPY_BLOCK = 1_000_000
 
 
 def form_features(curated: DataFrame, window: int = 5, by_league: bool = False) -> DataFrame:
-    """Finished rows (all curated columns) plus the seven form features.
+    """Finished rows (all curated columns) plus the seven form features and
+    ``_copy``, the 1-based index of the row among its exact copies.
 
     ``by_league`` restricts a team's history to the current row's league, as
     per-league models use it; otherwise histories cross leagues.
+
+    Exact copies are first collapsed into one row with a count (a partial
+    aggregation, so even a group of copies holding a large share of all rows
+    is combined inside each task). The windows run over these distinct
+    rows: copy j of a row sees j-1 copies of itself and the last slots
+    before it, and every copy from ``window + 1`` on has the same features,
+    so a row yields at most ``window + 1`` feature variants. The variants
+    are expanded back to one row per copy at the end, in blocks spread over
+    tasks.
     """
-    fin = with_copy_index(curated.where(E.finished()).select(*CURATED_COLUMNS))
+    fin = curated.where(E.finished()).select(*CURATED_COLUMNS)
+    distinct = fin.groupBy(*CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     part = ["league_code"] if by_league else []
-    home = _side_means(fin, part, "home_team", window, {
+    home = _side_variants(distinct, part, "home_team", window, "_home", {
         "home_form": E.home_points("result"),
         "home_goals_avg": F.col("home_goals"),
         "home_conceded_avg": F.col("away_goals")})
-    both = _side_means(home, part, "away_team", window, {
+    both = _side_variants(home, part, "away_team", window, "_away", {
         "away_form": E.away_points("result"),
         "away_goals_avg": F.col("away_goals"),
         "away_conceded_avg": F.col("home_goals")})
-    return both.withColumn("home_advantage", F.lit(1))
-
-
-def _side_means(rows: DataFrame, part: list[str], team: str, window: int,
-                values: dict[str, Column]) -> DataFrame:
-    """Means of ``values`` over each row's previous ``window`` rows of the same
-    ``team`` (in form order), computed without one task per team.
-
-    Rows are windowed within (team, calendar year of the kick-off), so even a
-    team holding a large share of all rows spreads over many tasks. Only the
-    first ``window`` rows of a year need rows of earlier years; those come
-    from a second window over the first and last ``window`` rows of every
-    (team, year), a table of at most 2 x window rows per team and year. Its
-    rows preceding a year's first rows are exactly their true predecessors,
-    because a row among the last ``window`` before a year starts is among the
-    last ``window`` of its own year.
+    return _expand_copies(both, window).withColumn("home_advantage", F.lit(1))
+
+
+SIDE_FEATURES = {
+    "_home": ["home_form", "home_goals_avg", "home_conceded_avg"],
+    "_away": ["away_form", "away_goals_avg", "away_conceded_avg"],
+}
+
+
+def _side_variants(rows: DataFrame, part: list[str], team: str, window: int, out: str,
+                   values: dict[str, Column]) -> DataFrame:
+    """Add ``out``: for copies j = 1..window+1 of each distinct row, the means
+    of ``values`` over that copy's previous ``window`` slots of the same team.
+
+    Rows are windowed within (team, calendar year), so a team holding a large
+    share of all rows still spreads over many tasks. Only the first
+    ``window`` rows of a year need earlier years; they use a second window
+    over the first and last ``window`` rows of every (team, year), whose rows
+    before a year's first rows are exactly their true predecessors (a row
+    among the last ``window`` before a year starts is among the last
+    ``window`` of its own year).
     """
-    order = form_order()
-    chunk = F.coalesce(F.year("date"), F.lit(1 << 30))
-    ok = F.col(team).isNotNull()
+    names = list(values)
+    order = form_order_of_rows()
     cols = rows.columns
+    slot = F.struct(*[v.cast("double").alias(n) for n, v in values.items()], F.col("_k"))
     in_chunk = Window.partitionBy(*part, team, "_chunk").orderBy(*order)
-    whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev = in_chunk.rowsBetween(-window, -1)
-    staged = rows.withColumn("_chunk", chunk).withColumns({
+    staged = rows.withColumns({
+        "_chunk": F.coalesce(F.year("date"), F.lit(1 << 30)),
+        "_slot": slot,
+    }).withColumns({
         "_rn": F.row_number().over(in_chunk),
-        "_n": F.count(F.lit(1)).over(whole),
-        **{name: F.when(ok, F.avg(v).over(prev)) for name, v in values.items()},
+        "_n": F.count(F.lit(1)).over(in_chunk.rowsBetween(Window.unboundedPreceding,
+                                                          Window.unboundedFollowing)),
+        "_prev": F.collect_list("_slot").over(in_chunk.rowsBetween(-window, -1)),
     })
-    inner = staged.where(F.col("_rn") > window).select(*cols, *values)
+    inner = staged.where(F.col("_rn") > window)
     edges = staged.where((F.col("_rn") <= window) | (F.col("_rn") > F.col("_n") - window))
     across = Window.partitionBy(*part, team).orderBy(*order).rowsBetween(-window, -1)
-    heads = (edges.select(*cols, "_rn",
-                          *[F.when(ok, F.avg(v).over(across)).alias(name) for name, v in values.items()])
-             .where(F.col("_rn") <= window).select(*cols, *values))
-    return inner.unionByName(heads)
+    heads = (edges.withColumn("_prev", F.collect_list("_slot").over(across))
+             .where(F.col("_rn") <= window))
+    both = inner.select(*cols, "_slot", "_prev").unionByName(heads.select(*cols, "_slot", "_prev"))
+    # The slots before the row (each earlier row fills min(copies, window)
+    # slots), then the last ``window`` of them as plain columns, nearest first.
+    before = F.flatten(F.transform("_prev", lambda x: F.array_repeat(
+        x, F.least(x["_k"], F.lit(window)).cast("int"))))
+    lasts = [f"_last{i}" for i in range(1, window + 1)]
+    with_lasts = both.withColumn("_before", before).withColumns(
+        {name: F.try_element_at("_before", F.lit(-i)) for i, name in enumerate(lasts, start=1)})
+    # One SQL expression per side: built in Python it would cost one JVM
+    # call per arithmetic node.
+    variants = []
+    for j in range(1, window + 2):
+        earlier = lasts[:window - (j - 1)]
+        means = []
+        for n in names:
+            total = " + ".join([f"coalesce({c}.{n}, 0D)" for c in earlier]
+                               + [f"coalesce(_slot.{n}, 0D) * {j - 1}"])
+            count = " + ".join([f"CAST({c}.{n} IS NOT NULL AS INT)" for c in earlier]
+                               + [f"CAST(_slot.{n} IS NOT NULL AS INT) * {j - 1}"])
+            means.append(f"'{n}', CASE WHEN `{team}` IS NOT NULL AND ({count}) > 0 "
+                         f"THEN ({total}) / ({count}) END")
+        variants.append(f"named_struct({', '.join(means)})")
+    return with_lasts.select(*cols, F.expr(f"array({', '.join(variants)})").alias(out))
+
+
+def _expand_copies(rows: DataFrame, window: int) -> DataFrame:
+    """One row per copy: copies 1..window get their own feature variant, the
+    rest share the last one. Large copy groups expand in blocks of
+    ``COPY_BLOCK`` rows, redistributed so that no task expands them all."""
+    cols = [c for c in rows.columns if c not in ("_k", "_home", "_away")]
+    feats = [F.col("_v._home")[n].alias(n) for n in SIDE_FEATURES["_home"]] + \
+            [F.col("_v._away")[n].alias(n) for n in SIDE_FEATURES["_away"]]
+    variants = rows.select(*cols, "_k", F.posexplode(F.slice(
+        F.arrays_zip("_home", "_away"), 1, F.least(F.col("_k"), F.lit(window + 1)).cast("int")))
+        .alias("_j", "_v"))
+    variants = variants.withColumn("_j", F.col("_j") + 1)
+    single = variants.where(F.col("_j") <= window).select(*cols, *feats, F.col("_j").cast("bigint").alias(COPY))
+    rest = variants.where(F.col("_j") == window + 1).withColumn("_c", F.col("_k") - window)
+    blocks = (rest.select(*cols, *feats, "_c",
+                          F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                               F.floor((F.col("_c") - 1) / COPY_BLOCK).cast("bigint")))
+                          .alias("_b"))
+              .repartition("_b", *cols[:2]))
+    names = SIDE_FEATURES["_home"] + SIDE_FEATURES["_away"]
+    expanded = blocks.select(
+        *cols, *names, "_b",
+        F.explode(F.sequence(F.lit(0).cast("bigint"),
+                             F.least(F.lit(COPY_BLOCK).cast("bigint"),
+                                     F.col("_c") - F.col("_b") * COPY_BLOCK) - 1)).alias("_i"))
+    expanded = expanded.select(
+        *cols, *names, (F.lit(window + 1) + F.col("_b") * COPY_BLOCK + F.col("_i")).alias(COPY))
+    return single.unionByName(expanded)
 
 
 def rolling_form(curated: DataFrame, window: int = 5, by_league: bool = False) -> DataFrame:

@@ -101,3 +101,42 @@ def test_rolling_form_when_history_spans_many_years(spark):
         got = (r.home_form, r.away_form, r.home_goals_avg, r.away_goals_avg,
                r.home_conceded_avg, r.away_conceded_avg)
         assert [round(x, 4) for x in got] == pytest.approx(list(want), abs=1e-4), mid
+
+
+def _brute_force_form(rows, window=5):
+    """Rolling means computed row by row in Python, in the same total order."""
+    from collections import defaultdict
+
+    def key(r):
+        return (r[1] is None, r[1], r[0] is None, r[0])
+    ordered = sorted(rows, key=key)
+    hist = {"home": defaultdict(list), "away": defaultdict(list)}
+    out = []
+    for r in ordered:
+        h, a, hg, ag, res = r[5], r[6], r[7], r[8], r[10]
+        hp = {"H": 3, "D": 1, "A": 0}.get(res)
+        ap = {"A": 3, "D": 1, "H": 0}.get(res)
+
+        def mean(vals):
+            known = [v for v in vals if v is not None]
+            return sum(known) / len(known) if known else None
+        hh, ah = hist["home"][h][-window:], hist["away"][a][-window:]
+        out.append((r[0], mean([x[0] for x in hh]), mean([x[0] for x in ah]),
+                    mean([x[1] for x in hh]), mean([x[1] for x in ah]),
+                    mean([x[2] for x in hh]), mean([x[2] for x in ah])))
+        hist["home"][h].append((hp, hg, ag))
+        hist["away"][a].append((ap, ag, hg))
+    return sorted(out, key=repr)
+
+
+def test_large_copy_groups_expand_in_blocks(spark, monkeypatch):
+    from league import rows as league_rows
+    monkeypatch.setattr(FT, "COPY_BLOCK", 4)
+    rows = league_rows()
+    rows = rows + [rows[6]] * 17 + [rows[9]] * 3
+    df = spark.createDataFrame(rows, frame(spark).schema)
+    got = sorted(((r.match_id, r.home_form, r.away_form, r.home_goals_avg, r.away_goals_avg,
+                   r.home_conceded_avg, r.away_conceded_avg)
+                  for r in FT.rolling_form(df).collect()), key=repr)
+    assert len(got) == 15 + 20
+    assert got == _brute_force_form(rows)

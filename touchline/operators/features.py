@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import expressions as E
 from touchline.functions.schema import CURATED_COLUMNS, FEATURE_COLUMNS
+from touchline.session import checkpoint_root
 
 FORM_COLUMNS = ["match_id", "date", "league_code", "home_team", "away_team", "result",
                 "home_form", "away_form", "home_goals_avg", "away_goals_avg",
@@ -111,6 +112,10 @@ def _side_variants(rows: DataFrame, part: list[str], team: str, window: int, out
                                                           Window.unboundedFollowing)),
         "_prev": F.collect_list("_slot").over(in_chunk.rowsBetween(-window, -1)),
     })
+    # Both branches below read these rows: cut the lineage once (a reliable
+    # checkpoint in the shared folder) instead of recomputing it per branch.
+    checkpoint_root(rows.sparkSession)
+    staged = staged.checkpoint(eager=True)
     inner = staged.where(F.col("_rn") > window)
     edges = staged.where((F.col("_rn") <= window) | (F.col("_rn") > F.col("_n") - window))
     across = Window.partitionBy(*part, team).orderBy(*order).rowsBetween(-window, -1)

@@ -24,7 +24,7 @@ from touchline.functions.schema import FEATURE_COLUMNS
 from touchline.operators import analytics as A
 from touchline.operators import features as FT
 from touchline.operators import model as M
-from touchline.session import ensure_utc, work_dir
+from touchline.session import checkpoint_root, ensure_utc, work_dir
 from touchline.sources.tables import curated, read_table
 
 TRAIN_COLUMNS = ["position", "match_id", "date", "result", "label", *FEATURE_COLUMNS]
@@ -257,7 +257,13 @@ def persist_model(spark: SparkSession, root: str, models_root: str | None = None
 
 def _score_by_league(spark: SparkSession, rows: DataFrame, models: dict[str, tuple[str, str]],
                      league_col: str, keep: list[str]) -> DataFrame:
-    """Score rows of each league with that league's saved model (one plan)."""
+    """Score rows of each league with that league's saved model (one plan).
+
+    The feature rows are checkpointed first: every league's branch reads
+    them, and without the cut each branch would recompute them.
+    """
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     parts = []
     for league, (_, target) in sorted(models.items()):
         model = PipelineModel.load(target)

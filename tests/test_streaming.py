@@ -68,3 +68,23 @@ def test_weekly_and_form_streams_equal_batch(spark, scratch):
     form = spark.read.schema(J.FORM_SCHEMA).parquet(os.path.join(scratch, "form", "form"))
     want = FT.rolling_form(frame(spark), by_league=True)
     assert sorted_rows(form.select(*want.columns)) == sorted_rows(want)
+
+
+def test_land_stream_resumes_and_equals_batch(spark, scratch):
+    from touchline.functions.schema import RESPONSE_SCHEMA
+    from touchline.plans import curation as C
+    from touchline.sources import sinks as K
+    from test_jobs import RESPONSES, make_root
+    landing, target = os.path.join(scratch, "responses"), os.path.join(scratch, "landed")
+    order = [RESPONSES[1], RESPONSES[2], RESPONSES[0], RESPONSES[3]]
+    for i, r in enumerate(order[:2]):
+        land(spark, [r], RESPONSE_SCHEMA, landing, f"r{i}")
+    J.land_stream(spark, J.file_stream(spark, landing, RESPONSE_SCHEMA, max_files=1), target)
+    for i, r in enumerate(order[2:], start=2):
+        land(spark, [r], RESPONSE_SCHEMA, landing, f"r{i}")
+    J.land_stream(spark, J.file_stream(spark, landing, RESPONSE_SCHEMA, max_files=1), target)
+    root = make_root(spark, os.path.join(scratch, "tables"), api_responses=RESPONSES)
+    batch_target = os.path.join(scratch, "batch")
+    C.land_responses(spark, root, batch_target)
+    lines = lambda p: sorted(map(tuple, K.read_landed(spark, p).drop("file_path").collect()))
+    assert lines(os.path.join(target, "raw")) == lines(batch_target)

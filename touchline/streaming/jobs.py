@@ -213,16 +213,26 @@ def stream_live_standings(spark: SparkSession, root: str, target: str | None = N
 
 # --- landing responses ------------------------------------------------------------
 
+# Logged responses carry their landing folder keys as partition columns, so a
+# batch reads back only the leagues it touches.
+LOGGED_RESPONSE_SCHEMA = T.StructType(RESPONSE_SCHEMA.fields + [
+    T.StructField("_league", T.StringType()), T.StructField("_run_date", T.DateType())])
+
+
 def land_stream(spark: SparkSession, responses: DataFrame, target: str) -> None:
     """Land streamed API responses under ``target/raw`` per league and run
     date; a folder is rewritten whenever a batch brings a response for it."""
     log_root, raw = f"{target}/_responses", f"{target}/raw"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _log(batch, log_root, batch_id)
-        keys = batch.select(F.upper("competition_code").alias("league_code"),
-                            F.to_date("requested_at").alias("run_date")).distinct()
-        seen = _read_log(spark, log_root, RESPONSE_SCHEMA)
+        keyed = batch.withColumns({"_league": F.upper("competition_code"),
+                                   "_run_date": F.to_date("requested_at")})
+        _log(keyed, log_root, batch_id, ["_league", "_run_date"])
+        keys = keyed.select(F.col("_league").alias("league_code"),
+                            F.col("_run_date").alias("run_date")).distinct()
+        leagues = [k[0] for k in _touched(keys, ["league_code"])]
+        seen = (_read_log(spark, log_root, LOGGED_RESPONSE_SCHEMA)
+                .where(_in("_league", leagues)).drop("_league", "_run_date"))
         winners = _landing_winners(seen).join(keys, ["league_code", "run_date"], "left_semi")
         lines = winners.select("league_code", "run_date",
                                F.posexplode("matches").alias("pos", "elem")).select(
@@ -241,7 +251,8 @@ def stream_land_responses(spark: SparkSession, root: str, target: str | None = N
     land_stream(spark, file_stream(spark, root, RESPONSE_SCHEMA, "api_responses.parquet"), target)
     landed = K.read_landed(spark, f"{target}/raw").groupBy("league_code", "run_date").agg(
         F.count(F.lit(1)).alias("records"))
-    ids = _landing_winners(_read_log(spark, f"{target}/_responses", RESPONSE_SCHEMA)).select(
+    logged = _read_log(spark, f"{target}/_responses", LOGGED_RESPONSE_SCHEMA).drop("_league", "_run_date")
+    ids = _landing_winners(logged).select(
         "league_code", "run_date", "response_id")
     return landed.join(ids, ["league_code", "run_date"], "inner").select(
         "league_code", "run_date", "response_id", "records")

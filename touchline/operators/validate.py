@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.schema import CURATED_COLUMNS
@@ -37,14 +37,16 @@ def fixture_validation(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     known = teams.where(F.col("name").isNotNull()).select(F.col("name").alias("_name")).distinct()
     k_home = known.select(F.col("_name").alias("_home_known"))
     k_away = known.select(F.col("_name").alias("_away_known"))
+    # The first request of each (competition, pair, kick-off) by id: a partial
+    # aggregation, so a pair requested very often is combined map-side.
     request = ["competition_code", "home_team", "away_team", "kickoff"]
-    first = Window.partitionBy(*request).orderBy("fixture_id")
-    with_flags = (fixtures
+    firsts = fixtures.groupBy(*request).agg(F.min("fixture_id").alias("_first"))
+    same = [fixtures[c].eqNullSafe(firsts[c]) for c in request]
+    with_flags = (fixtures.join(firsts, same, "left").select(fixtures["*"], "_first")
                   .join(k_home, F.col("home_team") == F.col("_home_known"), "left")
-                  .join(k_away, F.col("away_team") == F.col("_away_known"), "left")
-                  .withColumn("_nth", F.row_number().over(first)))
+                  .join(k_away, F.col("away_team") == F.col("_away_known"), "left"))
     reason = (F.when(F.col("home_team").isNull() | F.col("away_team").isNull(), "null_team")
                .when(F.col("home_team") == F.col("away_team"), "same_team")
                .when(F.col("_home_known").isNull() | F.col("_away_known").isNull(), "unknown_team")
-               .when(F.col("_nth") > 1, "repeat"))
+               .when(F.col("fixture_id") > F.col("_first"), "repeat"))
     return with_flags.select("fixture_id", reason.alias("reason"))

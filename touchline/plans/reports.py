@@ -7,9 +7,7 @@ lazy DataFrame. ``root`` is the folder holding the stored tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.functions import expressions as E
 from touchline.operators import analytics as A
 from touchline.operators import dedupe as D
 from touchline.operators import features as FT

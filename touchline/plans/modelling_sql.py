@@ -10,7 +10,7 @@ WITH feats AS ({features_sql(False)})
 SELECT row_number() OVER (ORDER BY _o) AS position, match_id, date,
        [home_form, away_form, home_goals_avg, away_goals_avg, home_conceded_avg,
         away_conceded_avg, 1.0] AS features,
-       CASE result WHEN 'H' THEN 0.0 WHEN 'D' THEN 1.0 WHEN 'A' THEN 2.0 END AS label
+       CAST(CASE result WHEN 'H' THEN 0 WHEN 'D' THEN 1 WHEN 'A' THEN 2 END AS DOUBLE) AS label
 FROM feats WHERE {COMPLETE_FEATURES} AND result IS NOT NULL
 """
 

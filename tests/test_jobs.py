@@ -153,3 +153,20 @@ def test_sql_over_matches_with_csv(spark, scratch):
     assert dict(out.dtypes)["season"] == "bigint"
     text = spark.read.option("header", True).csv(os.path.join(scratch, "csv")).collect()
     assert text[0]["n"] == "15"
+
+
+def test_curation_leaves_other_partitions_and_export_refuses_empty(spark, scratch):
+    root = make_root(spark, os.path.join(scratch, "tables"), match_snapshots=SNAPS)
+    target = os.path.join(scratch, "cur")
+    K.write_curated(frame(spark).withColumn("league_code", K.F.lit("OTHER")), target)
+    C.curate_snapshots(spark, root, target)
+    back = read_curated(spark, target)
+    assert back.where("league_code = 'OTHER'").count() == 15
+    assert back.where("league_code = 'LG'").count() == 3
+    # Snapshot records whose documents are all unusable: made up for the test.
+    bad = [("raw/LG/2024-09-02/m.json", 0, datetime(2024, 9, 2, 5), '{"id": 1, "trunc')]
+    empty_root = make_root(spark, os.path.join(scratch, "bad"), match_snapshots=bad)
+    export = os.path.join(scratch, "export")
+    with pytest.raises(K.EmptyInputError):
+        C.serving_export(spark, empty_root, export)
+    assert not os.path.exists(export)

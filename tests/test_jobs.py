@@ -170,3 +170,15 @@ def test_curation_leaves_other_partitions_and_export_refuses_empty(spark, scratc
     with pytest.raises(K.EmptyInputError):
         C.serving_export(spark, empty_root, export)
     assert not os.path.exists(export)
+
+
+def test_daily_rerun_replaces_only_its_day(spark, scratch):
+    later = response(9, "LG", date(2024, 9, 3), datetime(2024, 9, 4, 4), 200,
+                     [elem(7, 1, 1, kickoff="2024-09-03T18:00:00Z")])
+    root = make_root(spark, scratch, api_responses=RESPONSES + [later])
+    target = os.path.join(scratch, "daily")
+    C.daily_increment(spark, root, target, day=date(2024, 9, 1))
+    C.daily_increment(spark, root, target, day=date(2024, 9, 3))
+    C.daily_increment(spark, root, target, day=date(2024, 9, 1))
+    days = sorted((r.day, r.match_id) for r in K.read_date_partitioned(spark, target).collect())
+    assert days == [("01", 1), ("01", 2), ("03", 7)]

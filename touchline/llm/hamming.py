@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 PAIRED_POSTINGS = 64
 
 #: The groups into which the eight bytes are dealt, by the limit of differing bits.
-BYTE_GROUPS = {0: ((0, 1, 2, 3), (4, 5, 6, 7)), 1: ((0, 1, 2), (3, 4, 5), (6, 7)),
-               2: ((0, 1), (2, 3), (4, 5), (6, 7))}
+BYTE_GROUPS = {0: (), 1: ((0, 1, 2), (3, 4, 5), (6, 7)), 2: ((0, 1), (2, 3), (4, 5), (6, 7))}
 
 
 def fingerprint_links(prints: DataFrame, node: str, max_bits: int) -> DataFrame:
@@ -30,6 +29,8 @@ def fingerprint_links(prints: DataFrame, node: str, max_bits: int) -> DataFrame:
     """
     if max_bits not in BYTE_GROUPS:
         raise ValueError("max_bits must be 0, 1 or 2")
+    if max_bits == 0:
+        return prints.select(F.col(node).alias("a"), F.col(node).alias("b")).where("false")
     whole = [sum(255 << 8 * byte for byte in group) for group in BYTE_GROUPS[max_bits]]
     masks = [_signed(a | b) for a, b in combinations(whole, 2)]
     postings = prints.select(

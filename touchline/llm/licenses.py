@@ -87,7 +87,7 @@ def _merged_diagonals(found: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("row", "template").orderBy("first", "diagonal")
     apart = (F.col("exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > NEIGHBOURS)
-             | (F.col("first") - F.lag("last").over(order) > NEIGHBOURS))
+             | (F.col("first") - F.lag("last").over(order) - 1 > NEIGHBOURS))
     return (diagonals.withColumn("apart", apart.cast("int"))
             .withColumn("span", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*keys, F.coalesce("span", F.lit(0)).alias("span"))

@@ -129,7 +129,8 @@ def _histogram(vectors: DataFrame, ids: np.ndarray, matrix: np.ndarray, low: np.
         F.sum("n").alias("n")).toArrow().sort_by("q")
     q, bins, n = (found[c].to_numpy() for c in ("q", "bin", "n"))
     starts = np.flatnonzero(np.diff(q, prepend=-1))
-    return {int(q[s]): (bins[s:e], n[s:e]) for s, e in zip(starts, [*starts[1:], len(q)], strict=True)}
+    ends = np.append(starts[1:], len(q))[:len(starts)]
+    return {int(q[s]): (bins[s:e], n[s:e]) for s, e in zip(starts, ends, strict=True)}
 
 
 def _fetch(vectors: DataFrame, ids: np.ndarray, matrix: np.ndarray, least: np.ndarray, k: int) -> DataFrame:

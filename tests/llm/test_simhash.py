@@ -45,10 +45,11 @@ def test_links_connect_what_a_comparison_of_all_pairs_connects(spark, monkeypatc
     values = {base} | {base ^ 1 << i for i in (0, 9, 33, 63)} | {base ^ 3 << i for i in range(0, 62, 7)}
     values |= {base ^ 7 << i for i in (2, 30, 50)} | {base ^ 0xFF << 20, 0, 1, 5, 21, 85}
     prints = dict(enumerate(sorted(values)))
-    rows = [(i, v - (1 << 64) * (v >> 63)) for i, v in prints.items()]
-    links = hamming.fingerprint_links(spark.createDataFrame(rows, "node bigint, fingerprint bigint"), "node", bits)
+    rows = [(v - (1 << 64) * (v >> 63),) for v in prints.values()]
+    links = hamming.fingerprint_links(spark.createDataFrame(rows, "fingerprint bigint"), bits).collect()
+    number = {v: i for i, v in prints.items()}
     group = {i: i for i in prints}
-    for a, b in links.collect():
+    for a, b in [(number[a & (1 << 64) - 1], number[b & (1 << 64) - 1]) for a, b in links]:
         assert (prints[a] ^ prints[b]).bit_count() <= bits
         low, high = sorted((group[a], group[b]))
         group = {i: low if g == high else g for i, g in group.items()}

@@ -70,10 +70,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     prints = docs.select(F.col(id_col), simhash(F.col(text_col), shingle_words)
                          .alias("fingerprint")).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("_first"))
-    links = fingerprint_links(classes.where(F.col("_first").isNotNull()), "_first", max_bits)
-    groups = connected_components(links, "a", "b")
-    named = classes.join(groups, classes["_first"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "_first").alias("component_id"))
+    links = fingerprint_links(classes.select("fingerprint"), max_bits)
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    named = groups.join(classes, "fingerprint").groupBy("component").agg(F.min("_first").alias("_group"))
+    named = classes.join(groups.join(named, "component"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("_group", "_first").alias("component_id"))
     return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 

@@ -17,8 +17,14 @@ from touchline.functions.schema import CURATED_COLUMNS
 
 
 def parsed(doc: str | Column = "doc") -> Column:
-    """The document as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(E.col(doc))
+    """The document as a VARIANT, NULL unless the whole text is one JSON value.
+
+    The parser ignores what follows a value. As the first of two elements, a
+    document with anything behind it breaks the array or adds to it.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), E.col(doc), F.lit(',"end"]')))
+    elements = F.try_variant_get(both, "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def match_columns(v: Column, league_code: Column) -> list[Column]:

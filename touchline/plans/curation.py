@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import expressions as E
 from touchline.functions.schema import CURATED_COLUMNS
+from touchline.operators import analytics as A
 from touchline.operators import dedupe as D
 from touchline.operators import validate as V
 from touchline.operators.normalize import normalize_docs, quarantine_docs
@@ -24,8 +25,8 @@ from touchline.sources.tables import curated, read_curated, read_table, table_ex
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    scanned = SN.raw_scan(read_table(spark, root, "match_snapshots"))
-    return normalize_docs(scanned, keep=["run_date", "landed_at", "pos", "doc"])
+    return normalize_docs(SN.raw_scan(read_table(spark, root, "match_snapshots")),
+                          keep=["run_date", "landed_at", "pos", "doc"])
 
 
 def _latest_versions(spark: SparkSession, root: str, what: str | None = None) -> DataFrame:
@@ -38,14 +39,6 @@ def _latest_versions(spark: SparkSession, root: str, what: str | None = None) ->
     return D.dedupe_snapshots(versions)
 
 
-def _curated_audit(df: DataFrame) -> DataFrame:
-    return df.groupBy("league_code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(E.finished()).alias("finished"),
-        F.count_if(F.col("home_goals").isNotNull()).alias("scored"),
-        F.count_if(F.col("home_goals").isNull()).alias("unscored"))
-
-
 def curate_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the deduplicated curated table from every landed snapshot record.
 
@@ -60,7 +53,7 @@ def curate_snapshots(spark: SparkSession, root: str, target: str | None = None)
     K.write_curated(latest, target, checked=True)
     bad = quarantine_docs(SN.raw_scan(read_table(spark, root, "match_snapshots")))
     bad.write.mode("overwrite").parquet(target.rstrip("/") + "_quarantine")
-    return _curated_audit(read_curated(spark, target))
+    return A.load_audit(read_curated(spark, target))
 
 
 def serving_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -85,8 +78,9 @@ def curated_sink(spark: SparkSession, root: str, target: str | None = None) -> D
     return the row count of each written partition."""
     ensure_utc(spark)
     target = target or work_dir(spark, "curated_sink")
-    K.write_curated(curated(spark, root), target)
-    return K.partition_counts(spark, target, ["league_code", "season"])
+    rows = curated(spark, root)
+    K.write_curated(rows, target)
+    return K.partition_counts(spark, target, rows, ["league_code", "season"])
 
 
 def date_partitioned_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -94,9 +88,9 @@ def date_partitioned_write(spark: SparkSession, root: str, target: str | None =
     return the row count of each written partition."""
     ensure_utc(spark)
     target = target or work_dir(spark, "by_date")
-    K.write_date_partitioned(curated(spark, root), target)
-    return (K.read_date_partitioned(spark, target)
-            .groupBy(*K.DATE_PARTS).agg(F.count(F.lit(1)).alias("rows")))
+    rows = curated(spark, root)
+    K.write_date_partitioned(rows, target)
+    return K.partition_counts(spark, target, K.with_date_parts(rows), K.DATE_PARTS)
 
 
 def _landing_winners(responses: DataFrame) -> DataFrame:
@@ -118,15 +112,20 @@ def land_responses(spark: SparkSession, root: str, target: str | None = None) ->
     ensure_utc(spark)
     target = target or work_dir(spark, "raw")
     winners = _landing_winners(read_table(spark, root, "api_responses"))
-    lines = winners.select("league_code", "run_date",
-                           F.posexplode("matches").alias("pos", "elem")).select(
-        "league_code", "run_date", "pos", F.to_json("elem").alias("line"))
-    K.land_records(lines, target)
-    landed = K.read_landed(spark, target).groupBy("league_code", "run_date").agg(
-        F.count(F.lit(1)).alias("records"))
-    ids = winners.select("league_code", "run_date", "response_id")
-    return landed.join(ids, ["league_code", "run_date"], "inner").select(
-        "league_code", "run_date", "response_id", "records")
+    # Stored first, so that each body is parsed once for the files and the counts.
+    staged = work_dir(spark, "landing")
+    landing_lines(winners).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    if not lines.isEmpty():
+        K.land_records(lines, target)
+    return lines.groupBy("league_code", "run_date", "response_id").agg(F.count(F.lit(1)).alias("records"))
+
+
+def landing_lines(winners: DataFrame) -> DataFrame:
+    """One JSON line per match element of the responses to land."""
+    return winners.select("league_code", "run_date", "response_id",
+                          F.posexplode("matches").alias("pos", "elem")).select(
+        "league_code", "run_date", "response_id", "pos", F.to_json("elem").alias("line"))
 
 
 def busiest_request_day(responses: DataFrame):
@@ -186,9 +185,11 @@ def merge_into_curated(spark: SparkSession, target: str, source: DataFrame) -> D
     For every (league_code, match_id) in the source, the source record
     replaces all target rows with that key; other target rows stay as they
     are, and rows without an id from both sides are all kept. Only the
-    affected partitions are rewritten, from a staged copy, so the merge is
-    idempotent and a stopped run can simply be started again.
+    affected partitions are replaced. One that loses its last row, as when a
+    match moves to another season, becomes empty. The merge is idempotent, and
+    a stopped run can simply be started again.
     """
+    K.finish_replacement(spark, target, ["league_code", "season"])
     src = source.select(*CURATED_COLUMNS)
     tgt = read_curated(spark, target)
     keys = src.where(F.col("match_id").isNotNull()).select("league_code", "match_id").distinct()
@@ -202,11 +203,7 @@ def merge_into_curated(spark: SparkSession, target: str, source: DataFrame) -> D
     merged = (kept.select(*CURATED_COLUMNS)
               .unionByName(src.where(F.col("match_id").isNotNull()))
               .unionByName(_merge_unkeyed(in_touched, src)))
-    stage = work_dir(spark, "merge_stage")
-    merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(read_curated(spark, target).schema).parquet(stage)
-    if not staged.isEmpty():
-        K.write_curated(staged, target)
+    K.replace_partitions(merged.select(*CURATED_COLUMNS), touched, target, ["league_code", "season"])
     return read_curated(spark, target)
 
 
@@ -231,8 +228,11 @@ def merge_snapshots_into_curated(spark: SparkSession, root: str,
     """
     ensure_utc(spark)
     target = target or work_dir(spark, "merged")
+    keys = ["league_code", "season"]
+    K.finish_replacement(spark, target, keys)
     if not table_exists(spark, target):
-        K.write_curated(curated(spark, root), target)
+        rows = curated(spark, root).select(*CURATED_COLUMNS)
+        K.replace_partitions(rows, rows.select(*keys).distinct(), target, keys)
     return merge_into_curated(spark, target, _latest_versions(spark, root))
 
 

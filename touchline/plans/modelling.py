@@ -24,7 +24,8 @@ from touchline.functions.schema import FEATURE_COLUMNS
 from touchline.operators import analytics as A
 from touchline.operators import features as FT
 from touchline.operators import model as M
-from touchline.session import checkpoint_root, ensure_utc, work_dir
+from touchline.session import ensure_utc, work_dir
+from touchline.sources.sinks import is_finished
 from touchline.sources.tables import curated, read_table
 
 TRAIN_COLUMNS = ["position", "match_id", "date", "result", "label", *FEATURE_COLUMNS]
@@ -162,6 +163,10 @@ LEAGUE_SCHEMA = T.StructType([
     T.StructField("test_baseline", T.DoubleType())])
 
 
+#: The table ``index`` beside the saved models: which model each league has.
+INDEX_SCHEMA = "league_code string, model_name string"
+
+
 @dataclass
 class LeagueModels:
     metrics: DataFrame
@@ -197,13 +202,17 @@ def train_models_by_league(spark: SparkSession, root: str, models_root: str | No
     base = {r["league_code"]: (r["n"], r["baseline"]) for r in
             A.baseline(curated(spark, root), ["league_code"]).collect()}
 
+    def test_home_share(league: str, n: int) -> float | None:
+        test = M.split(_league_rows(spark, path, league), n, FRACTION).where(F.col("split") == "test")
+        return test.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]
+
     def one(league: str):
         n_fin, baseline = base[league]
         n = counts.get(league, 0)
         n_train = n_train_of(n)
         n_test = n - n_train
         if n < M.MIN_TRAINING_ROWS:
-            return (league, n_fin, n_train, n_test, None, None, baseline, None, None), None
+            return (league, n_fin, n_train, n_test, None, None, baseline, None, test_home_share(league, n)), None
         rows = M.split(_league_rows(spark, path, league), n, FRACTION).persist()
         try:
             sel = select_model(rows.where(F.col("split") == "train"),
@@ -222,6 +231,8 @@ def train_models_by_league(spark: SparkSession, root: str, models_root: str | No
         results = list(pool.map(one, leagues))
     metrics = spark.createDataFrame([r for r, _ in results], LEAGUE_SCHEMA)
     models = {r[0]: (m[0], m[1]) for r, m in results if m is not None}
+    spark.createDataFrame([(league, name) for league, (name, _) in models.items()], INDEX_SCHEMA).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{models_root}/index")
     fitted = {r[0]: m[2] for r, m in results if m is not None}
     return LeagueModels(metrics, models, path, fitted)
 
@@ -255,19 +266,33 @@ def persist_model(spark: SparkSession, root: str, models_root: str | None = None
     return spark.createDataFrame(out, "league_code string, model_name string, reload_equal boolean")
 
 
+def saved_models(spark: SparkSession, models_root: str) -> dict[str, tuple[str, str]]:
+    """Name and path of each league's model saved under ``models_root``."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{models_root}/index").collect()
+    return {r.league_code: (r.model_name, f"{models_root}/{r.league_code}/{r.model_name}_match_predictor")
+            for r in index}
+
+
+def _models_to_use(spark: SparkSession, root: str, models_root: str | None) -> dict[str, tuple[str, str]]:
+    """The models saved under ``models_root``; they are trained first if there are none."""
+    if models_root and is_finished(spark, f"{models_root}/index"):
+        return saved_models(spark, models_root)
+    return train_models_by_league(spark, root, models_root).models
+
+
 def _score_by_league(spark: SparkSession, rows: DataFrame, models: dict[str, tuple[str, str]],
                      league_col: str, keep: list[str]) -> DataFrame:
     """Score rows of each league with that league's saved model (one plan).
 
-    The feature rows are checkpointed first: every league's branch reads
-    them, and without the cut each branch would recompute them.
+    The feature rows are first stored by league, so each model reads its own only.
     """
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+    stored = work_dir(spark, "rows_to_score")
+    rows.withColumn("_league", F.col(league_col)).hint("rebalance", "_league").write.partitionBy("_league").parquet(stored)
+    rows = spark.read.schema(rows.withColumn("_league", F.col(league_col)).schema).parquet(stored)
     parts = []
     for league, (_, target) in sorted(models.items()):
         model = PipelineModel.load(target)
-        parts.append(M.predict(model, rows.where(F.col(league_col) == league), keep))
+        parts.append(M.predict(model, rows.where(F.col("_league") == league), keep))
     if not parts:
         schema = rows.select(*keep).schema
         for c in ("p_home", "p_draw", "p_away"):
@@ -280,19 +305,27 @@ def _score_by_league(spark: SparkSession, rows: DataFrame, models: dict[str, tup
 
 
 def predict_fixtures(spark: SparkSession, root: str, models_root: str | None = None) -> DataFrame:
-    """Score every requested fixture with its league's saved model."""
-    trained = train_models_by_league(spark, root, models_root)
+    """Score every requested fixture with its league's saved model.
+
+    Without models under ``models_root`` they are trained and saved first.
+    """
+    ensure_utc(spark)
+    models = _models_to_use(spark, root, models_root)
     fixtures = read_table(spark, root, "fixtures")
     latest = FT.latest_form(FT.form_features(curated(spark, root), by_league=True), by_league=True)
     rows = FT.pair_features(fixtures, latest, league="competition_code")
-    return _score_by_league(spark, rows, trained.models, "competition_code", ["fixture_id"])
+    return _score_by_league(spark, rows, models, "competition_code", ["fixture_id"])
 
 
 def predict_all_pairings(spark: SparkSession, root: str, models_root: str | None = None) -> DataFrame:
-    """Probabilities for every ordered pair of hosting teams in every league."""
-    trained = train_models_by_league(spark, root, models_root)
+    """Probabilities for every ordered pair of hosting teams in every league.
+
+    Uses saved models as ``predict_fixtures`` does.
+    """
+    ensure_utc(spark)
+    models = _models_to_use(spark, root, models_root)
     cur = curated(spark, root)
     latest = FT.latest_form(FT.form_features(cur, by_league=True), by_league=True)
     rows = FT.pair_features(FT.candidate_fixtures(cur), latest)
-    return _score_by_league(spark, rows, trained.models, "league_code",
+    return _score_by_league(spark, rows, models, "league_code",
                             ["league_code", "home_team", "away_team"])

@@ -7,6 +7,7 @@ lazy DataFrame. ``root`` is the folder holding the stored tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import analytics as A
 from touchline.operators import dedupe as D
@@ -14,7 +15,7 @@ from touchline.operators import features as FT
 from touchline.operators import standings as S
 from touchline.operators import validate as V
 from touchline.operators.normalize import normalize_docs
-from touchline.session import ensure_utc
+from touchline.session import ensure_utc, work_dir
 from touchline.sources import responses as R
 from touchline.sources import snapshots as SN
 from touchline.sources.tables import curated, read_table
@@ -83,8 +84,15 @@ def read_curated_table(spark: SparkSession, root: str) -> DataFrame:
     return _cur(spark, root)
 
 
-def valid_matches(spark: SparkSession, root: str) -> DataFrame:
-    return V.valid_matches(_cur(spark, root))
+def valid_matches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store valid curated rows and quarantined ones with their reason; returns both."""
+    return _split_by_reason(spark, V.valid_matches(_cur(spark, root)), target or work_dir(spark, "valid_matches"))
+
+
+def _split_by_reason(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
+    """Write ``rows`` to the partitions ``valid=true`` and ``valid=false`` of ``target``; returns them read back."""
+    rows.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").partitionBy("valid").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +252,9 @@ def fixture_features(spark: SparkSession, root: str) -> DataFrame:
     return FT.fixture_features(_tab(spark, root, "fixtures"), _cur(spark, root))
 
 
-def fixture_validation(spark: SparkSession, root: str) -> DataFrame:
-    return V.fixture_validation(_tab(spark, root, "fixtures"), _tab(spark, root, "teams"))
+def fixture_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store valid fixture requests and quarantined ones; returns each request's reason, NULL if valid."""
+    fixtures = _tab(spark, root, "fixtures")
+    checked = fixtures.join(V.fixture_validation(fixtures, _tab(spark, root, "teams")), "fixture_id")
+    return _split_by_reason(spark, checked, target or work_dir(spark, "fixture_requests")).select("fixture_id", "reason")
 

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All timestamps are UTC instants; weeks and dates are cut in UTC."""
+    """All timestamps are UTC instants; weeks and dates are cut in UTC.
+
+    Of a key repeated in a JSON document, the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import expressions as E
-from touchline.operators.normalize import match_columns
+from touchline.operators.normalize import match_columns, parsed
 
 
 def _body() -> Column:
-    return F.try_parse_json(F.col("body"))
+    return parsed("body")
 
 
 def _matches(v: Column) -> Column:

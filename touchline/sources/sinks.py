@@ -12,12 +12,13 @@ tasks instead of funnelling it into one.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.schema import CURATED_COLUMNS, CURATED_SCHEMA
-from touchline.sources.tables import read_curated
 
 DATE_PARTS = ["year", "month", "day"]
 DATED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
@@ -51,9 +52,58 @@ def write_curated(df: DataFrame, path: str, checked: bool = False) -> None:
     _dynamic_overwrite(rows, ["league_code", "season"]).parquet(path)
 
 
-def partition_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Row counts per partition key of a written curated table."""
-    return read_curated(spark, path).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
+    """Make ``rows`` the whole content of the ``touched`` partitions of a table.
+
+    ``touched`` has the distinct ``keys``; a partition without rows becomes
+    empty. ``rows`` may be computed from the table itself. Everything is first
+    stored beside the table, so a replacement that was stopped half-way can be
+    finished with ``finish_replacement``.
+    """
+    stage = _stage(path)
+    rows.write.mode("overwrite").parquet(f"{stage}/rows")
+    touched.select(*keys).write.mode("overwrite").parquet(f"{stage}/touched")
+    finish_replacement(rows.sparkSession, path, keys)
+
+
+def finish_replacement(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Apply the stored replacement of a table's partitions, if one is pending."""
+    stage = _stage(path)
+    if not is_finished(spark, f"{stage}/touched"):
+        return
+    touched = spark.read.parquet(f"{stage}/touched")
+    if touched.isEmpty():
+        return
+    rows = spark.read.parquet(f"{stage}/rows")
+    if not rows.isEmpty():
+        _dynamic_overwrite(rows, keys).parquet(path)
+    filled = rows.select(*keys).distinct()
+    emptied = touched.join(filled, [touched[k].eqNullSafe(filled[k]) for k in keys], "left_anti")
+    for key in emptied.collect():
+        folder = "/".join(f"{k}={_folder_name(v)}" for k, v in zip(keys, key, strict=True))
+        rows.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    spark.createDataFrame([], touched.schema).write.mode("overwrite").parquet(f"{stage}/touched")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ever completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _stage(path: str) -> str:
+    return f"{path.rstrip('/')}_replacement"
+
+
+def _folder_name(value: object) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe=" !$&()+,-.;@_~")
+
+
+def partition_counts(spark: SparkSession, path: str, written: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts of the partitions of a stored table that ``written`` has rows for."""
+    own = written.select(*keys).distinct()
+    counts = spark.read.schema(written.schema).parquet(path).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(own, [counts[k].eqNullSafe(own[k]) for k in keys], "left_semi")
 
 
 def with_date_parts(df: DataFrame, ts: str = "date") -> DataFrame:

@@ -18,33 +18,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables of raw JSON text: parsing them is the CPU-heavy step of their jobs.
-RAW_TABLES = {"match_snapshots", "api_responses"}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema.
-
-    Raw JSON tables are spread over all cores when their files split into
-    fewer scan tasks than the session runs in parallel.
-    """
+    """Read table ``name`` under ``root`` with its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table_path(root, name))
-    return spread_parsing(df) if name in RAW_TABLES else df
-
+    return reader.parquet(table_path(root, name))
 
-def spread_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin the rows when the scan has fewer splits than cores.
 
-    A large dataset already arrives in many more splits than cores and is
-    left as it is (no shuffle); a few big files would otherwise parse their
-    JSON in a handful of tasks. Counting splits only plans the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream table ``name`` under ``root``, stored as one file or as a folder of files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A plain path must be a folder here; a pattern may match either.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -34,17 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import expressions as E
-from touchline.functions.schema import (CURATED_COLUMNS, CURATED_SCHEMA, RESPONSE_SCHEMA,
-                                        SNAPSHOT_SCHEMA)
+from touchline.functions.schema import CURATED_COLUMNS, CURATED_SCHEMA, RESPONSE_SCHEMA
 from touchline.operators import dedupe as D
 from touchline.operators import features as FT
 from touchline.operators import standings as S
 from touchline.operators.normalize import normalize_docs
-from touchline.plans.curation import _landing_winners
+from touchline.plans.curation import _landing_winners, landing_lines
 from touchline.session import ensure_utc, work_dir
 from touchline.sources import sinks as K
 from touchline.sources import snapshots as SN
-from touchline.sources.tables import table_exists
+from touchline.sources.tables import stream_table, table_exists
 
 VERSION_COLUMNS = CURATED_COLUMNS + ["run_date", "landed_at", "pos", "doc"]
 VERSION_SCHEMA = T.StructType(
@@ -55,12 +54,10 @@ VERSION_SCHEMA = T.StructType(
 LATEST_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("run_date", T.DateType())])
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """Parquet files landing under ``path`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -124,6 +121,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, batch_id: int, current:
     appended, tagged with the batch id, so a replayed batch replaces rather
     than repeats them.
     """
+    K.finish_replacement(spark, current, ["league_code", "bucket"])
     v = (batch.select(*VERSION_COLUMNS)
          .withColumns({"bucket": _bucket(), "_batch": F.lit(batch_id).cast("bigint")}))
     leagues = [k[0] for k in _touched(v, ["league_code"])]
@@ -144,10 +142,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, batch_id: int, current:
     unkeyed_old = old.where(F.col("match_id").isNull() & (F.col("_batch") != batch_id))
     merged = (keyed.select(*cols).unionByName(unkeyed_old.select(*cols))
               .unionByName(v.where(F.col("match_id").isNull()).select(*cols)))
-    stage = work_dir(spark, "stream_stage")
-    merged.write.parquet(stage)
-    _overwrite_partitions(spark.read.schema(CURRENT_SCHEMA).parquet(stage),
-                          current, ["league_code", "bucket"])
+    K.replace_partitions(merged, parts, current, ["league_code", "bucket"])
     return leagues
 
 
@@ -164,8 +159,9 @@ def curate_stream(spark: SparkSession, records: DataFrame, target: str,
         leagues = upsert_latest(spark, batch, batch_id, current)
         if with_standings and leagues:
             table = read_latest(spark, target).where(_in("league_code", leagues))
-            _overwrite_partitions(S.standings(table, by=["league_code", "season"]),
-                                  f"{target}/standings", ["league_code"])
+            touched = spark.createDataFrame([(x,) for x in leagues], "league_code string")
+            K.replace_partitions(S.standings(table, by=["league_code", "season"]), touched,
+                                 f"{target}/standings", ["league_code"])
 
     _run(versions, f"{target}/_checkpoint", on_batch)
 
@@ -196,7 +192,7 @@ def stream_curate_snapshots(spark: SparkSession, root: str, target: str | None =
     latest match versions."""
     ensure_utc(spark)
     target = target or work_dir(spark, "stream_curated")
-    curate_stream(spark, file_stream(spark, root, SNAPSHOT_SCHEMA, "match_snapshots.parquet"), target)
+    curate_stream(spark, stream_table(spark, root, "match_snapshots"), target)
     return read_latest(spark, target)
 
 
@@ -205,7 +201,7 @@ def stream_live_standings(spark: SparkSession, root: str, target: str | None = N
     current from each match's latest version."""
     ensure_utc(spark)
     target = target or work_dir(spark, "stream_standings")
-    curate_stream(spark, file_stream(spark, root, SNAPSHOT_SCHEMA, "match_snapshots.parquet"),
+    curate_stream(spark, stream_table(spark, root, "match_snapshots"),
                   target, with_standings=True)
     return spark.read.schema(STANDINGS_SCHEMA).parquet(f"{target}/standings").select(
         "league_code", "season", *S.TABLE_COLUMNS)
@@ -231,12 +227,11 @@ def land_stream(spark: SparkSession, responses: DataFrame, target: str) -> None:
         keys = keyed.select(F.col("_league").alias("league_code"),
                             F.col("_run_date").alias("run_date")).distinct()
         leagues = [k[0] for k in _touched(keys, ["league_code"])]
+        days = [k[0] for k in _touched(keys, ["run_date"])]
         seen = (_read_log(spark, log_root, LOGGED_RESPONSE_SCHEMA)
-                .where(_in("_league", leagues)).drop("_league", "_run_date"))
+                .where(_in("_league", leagues) & _in("_run_date", days)).drop("_league", "_run_date"))
         winners = _landing_winners(seen).join(keys, ["league_code", "run_date"], "left_semi")
-        lines = winners.select("league_code", "run_date",
-                               F.posexplode("matches").alias("pos", "elem")).select(
-            "league_code", "run_date", "pos", F.to_json("elem").alias("line"))
+        lines = landing_lines(winners)
         if not lines.isEmpty():
             K.land_records(lines, raw)
 
@@ -248,7 +243,7 @@ def stream_land_responses(spark: SparkSession, root: str, target: str | None = N
     response and record count per league and run date."""
     ensure_utc(spark)
     target = target or work_dir(spark, "stream_raw")
-    land_stream(spark, file_stream(spark, root, RESPONSE_SCHEMA, "api_responses.parquet"), target)
+    land_stream(spark, stream_table(spark, root, "api_responses"), target)
     landed = K.read_landed(spark, f"{target}/raw").groupBy("league_code", "run_date").agg(
         F.count(F.lit(1)).alias("records"))
     logged = _read_log(spark, f"{target}/_responses", LOGGED_RESPONSE_SCHEMA).drop("_league", "_run_date")
@@ -281,7 +276,7 @@ def stream_weekly_goals(spark: SparkSession, root: str, target: str | None = Non
     """Stream the stored curated rows into the weekly goal trend."""
     ensure_utc(spark)
     target = target or work_dir(spark, "stream_weekly")
-    weekly_stream(spark, file_stream(spark, root, CURATED_SCHEMA, "curated_matches.parquet"), target)
+    weekly_stream(spark, stream_table(spark, root, "curated_matches"), target)
     return spark.read.schema(WEEKLY_SCHEMA).parquet(f"{target}/weekly")
 
 
@@ -320,5 +315,5 @@ def stream_rolling_form(spark: SparkSession, root: str, target: str | None = Non
     """Stream the stored curated rows into per-league rolling form features."""
     ensure_utc(spark)
     target = target or work_dir(spark, "stream_form")
-    form_stream(spark, file_stream(spark, root, CURATED_SCHEMA, "curated_matches.parquet"), target)
+    form_stream(spark, stream_table(spark, root, "curated_matches"), target)
     return spark.read.schema(FORM_SCHEMA).parquet(f"{target}/form").select(*FT.FORM_COLUMNS)

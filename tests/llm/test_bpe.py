@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 import tiktoken
@@ -25,13 +26,22 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
-def test_queue_gives_the_lowest_rank_and_then_the_leftmost_position():
-    queue = bpe.RankQueue()
-    entries = [(50_000, 3), (7, 9), (256, 1), (7, 2), (255, 4), (7, 5), (50_000, 0)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert not queue.blocks
+def plain_merges(piece, ranks):
+    tokens = [piece[i:i + 1] for i in range(len(piece))]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(tokens, tokens[1:], strict=False)) if a + b in ranks]:
+        i = min(pairs)[1]
+        tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+    return [ranks[t] for t in tokens]
+
+
+def test_merges_take_the_lowest_rank_and_then_the_leftmost_pair():
+    pick = random.Random(3)
+    for _ in range(300):
+        tokens = {bytes(pick.choices(b"abc", k=pick.randrange(2, 6))) for _ in range(25)}
+        numbers = pick.sample(range(3, 60_000), len(tokens))
+        ranks = {b"a": 0, b"b": 1, b"c": 2} | dict(zip(sorted(tokens), numbers, strict=True))
+        piece = bytes(pick.choices(b"abc", k=40))
+        assert bpe.encode_piece(piece, ranks) == plain_merges(piece, ranks)
 
 
 def test_empty_table(spark, ranks):

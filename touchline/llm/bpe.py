@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable
 from heapq import heappop, heappush
 
 import numpy as np
@@ -18,7 +19,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Encoded pieces a task remembers before it starts over.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 400_000
+
+#: Characters from which a text is split piece by piece instead of all at once.
+LONG_TEXT = 1 << 20
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -27,79 +31,56 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """A queue of list positions, smallest merge rank first, then leftmost.
-
-    Each rank has a bucket of positions. Two levels of bitmaps mark the ranks
-    that have any, so the next rank is found by two find-first-set steps however
-    many positions wait.
-    """
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.blocks = 0
-        self.marks: dict[int, int] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        block = rank >> 8
-        self.marks[block] = self.marks.get(block, 0) | 1 << (rank & 255)
-        self.blocks |= 1 << block
-
-    def pop(self) -> tuple[int, int]:
-        """The next rank and position; the queue must not be empty."""
-        block = (self.blocks & -self.blocks).bit_length() - 1
-        mark = self.marks[block]
-        lowest = mark & -mark
-        rank = block << 8 | lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.marks[block] = mark = mark ^ lowest
-            if not mark:
-                self.blocks ^= 1 << block
-        return rank, position
-
-
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: merge the pair of lowest rank until none is left.
-
-    The pieces' tokens form a linked list over byte positions. A queue entry is
-    stale if the pair at its position has changed since, and is skipped then.
-    Each merge touches two pairs, so a piece of n bytes takes O(n log n) steps.
+    """Token ids of one piece: merge the pair of lowest rank, leftmost first, until none is left.
+
+    Tokens form a linked list over byte positions. Pairs wait in a queue with a
+    bucket of positions for each merge rank. Two levels of bitmaps mark the ranks
+    that have any, so two find-first-set steps give the next rank however many
+    pairs wait. An entry is stale if the pair at its position has changed since,
+    and is skipped then. Each merge files two pairs, so a piece of n bytes takes
+    O(n log n) steps. This stands in one function because it runs for every
+    distinct piece, and calls would take most of the time.
     """
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    after = list(range(1, n + 1))
-    before = list(range(-1, n))
+    n, rank_of = len(piece), ranks.get
+    after, before = list(range(1, n + 2)), list(range(-1, n))
     pair_rank: list[int | None] = [None] * n
-    queue = RankQueue()
-
-    def file_pair(i: int) -> None:
-        j = after[i]
-        rank = ranks.get(piece[i:after[j]]) if j < n else None
-        pair_rank[i] = rank
-        if rank is not None:
-            queue.push(rank, i)
-
-    for i in range(n):
-        file_pair(i)
-    while queue.blocks:
-        rank, i = queue.pop()
-        if pair_rank[i] != rank:
-            continue
-        gone = after[i]
-        after[i] = after[gone]
-        before[after[i]] = i
-        pair_rank[gone] = None
-        file_pair(i)
-        if before[i] >= 0:
-            file_pair(before[i])
+    buckets: dict[int, list[int]] = {}
+    marks: dict[int, int] = {}
+    blocks = 0
+    changed = range(n - 1)
+    while True:
+        for i in changed:
+            rank = pair_rank[i] = rank_of(piece[i:after[after[i]]]) if after[i] < n else None
+            if rank is None:
+                continue
+            if bucket := buckets.get(rank):
+                heappush(bucket, i)
+            else:
+                buckets[rank] = [i]
+                block = rank >> 8
+                marks[block] = marks.get(block, 0) | 1 << (rank & 255)
+                blocks |= 1 << block
+        if not blocks:
+            break
+        block = (blocks & -blocks).bit_length() - 1
+        lowest = marks[block] & -marks[block]
+        rank = block << 8 | lowest.bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            marks[block] ^= lowest
+            if not marks[block]:
+                blocks ^= 1 << block
+        changed = ()
+        if pair_rank[i] == rank:
+            gone = after[i]
+            after[i] = after[gone]
+            before[after[i]] = i
+            pair_rank[gone] = None
+            changed = (i, before[i]) if i else (i,)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -129,11 +110,14 @@ def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """
     def prepare():
         pieces = _Pieces(ranks)
-        split = regex.compile(SPLIT_PATTERN).finditer
+        pattern = regex.compile(SPLIT_PATTERN)
+
+        def split(text: str) -> Iterable[str]:
+            return pattern.findall(text) if len(text) < LONG_TEXT else (m[0] for m in pattern.finditer(text))
 
         def evaluate(texts: pa.Array) -> pa.Array:
-            return pa.array([b"".join([pieces[m[0]] for m in split(t)]) if t else b""
-                             for t in texts.to_pylist()], pa.binary())
+            return pa.array([b"".join(map(pieces.__getitem__, split(t))) if t else b"" for t in texts.to_pylist()],
+                            pa.binary())
         return evaluate
 
     return arrow_function("binary", prepare)(text)

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from rows import documents, empty
 
+from touchline.llm.jobs import toxicity_chain
 from touchline.llm.toxicity import fit_chain, toxicity, train_toxicity, word_buckets
 
 #: Stand-ins for abusive words, made up for the test.
@@ -36,13 +37,23 @@ def test_held_out_accuracy_on_stored_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     chain = train_toxicity(docs, labels.where("doc_id % 4 != 0"), ("toxic",))
-    # Labels of texts in other languages do not follow from their words.
     found = docs.where("lang = 'en'").join(labels.where("doc_id % 4 = 0"), "doc_id").select(
         "toxic", (toxicity("text", chain)["toxic"] >= 0.5).cast("int").alias("x"))
     assert found.where("x = toxic").count() >= 0.98 * found.count()
     assert found.where("x > toxic").count() <= 0.005 * found.count()
 
 
+def test_toxic_documents_are_found_in_every_language(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    chain = toxicity_chain(docs.where("doc_id % 4 != 0"), spark, root)
+    judged = docs.where("doc_id % 4 = 0").join(labels, "doc_id").select(
+        "lang", "toxic", (toxicity("text", chain)["toxic"] >= 0.5).cast("int").alias("x")).toPandas()
+    for lang in ("de", "en", "es", "fr"):
+        own = judged[judged.lang == lang]
+        assert own.x[own.toxic == 1].mean() >= 0.6 and own.x[own.toxic == 0].mean() <= 0.005
+
+
 def test_odd_texts_and_no_labels(spark):
     labels = documents(spark).select("doc_id", F.lit(1).alias("rude")).where("false")
     chain = train_toxicity(documents(spark), labels, ("rude",))

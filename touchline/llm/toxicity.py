@@ -20,13 +20,13 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 BUCKETS = 1 << 18
 
 #: Standard errors by which a word's log-odds must differ from 0 to be a feature.
-SIGNIFICANCE = 4.0
+SIGNIFICANCE = 3.0
 
 #: Word features of one model at most, those of clearest log-odds first.
 MOST_FEATURES = 400
 
 #: Penalty on squared weights, and steps of the solver.
-PENALTY, STEPS = 1.0, 25
+PENALTY, STEPS = 0.1, 25
 
 
 @dataclass(frozen=True)

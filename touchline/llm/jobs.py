@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, language, licenses, lines, simhash, topk, toxicity, warc
+from touchline.llm import bpe, decontamination, language, licenses, lines, simhash, topk, toxicity, warc, whitening
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -101,6 +101,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along the 16 directions of greatest variance, scaled to unit variance."""
+    # Whole numbers make sums exact; the offset keeps them positive and cancels out.
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    vectors = read_table(spark, root, "embeddings").where(whitening.usable("embedding")).select("vec_id", whole.alias("vector"))
+    return whitening.whiten(vectors, components=16)
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, and list the records as read back from the archives."""
     folder = work_dir(spark, "warc")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, language, licenses, lines, simhash, topk, toxicity, warc, whitening
+from touchline.llm import bpe, decontamination, language, licenses, lines, passages, simhash, topk, toxicity, warc, whitening
 from touchline.session import work_dir
 from touchline.sources.tables import read_table
 
@@ -101,6 +101,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    left = passages.drop_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"), length=50)
+    return left.select("doc_id", "n_bytes", passages.removed_bytes().alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """All embeddings along the 16 directions of greatest variance, scaled to unit variance."""
     # Whole numbers make sums exact; the offset keeps them positive and cancels out.

@@ -48,7 +48,7 @@ def test_removed_bytes_equal_a_list_of_all_strings(spark, monkeypatch, length):
 
 
 def test_frequent_anchors_and_many_shards_change_nothing(spark, monkeypatch):
-    for name, value in {"SHARD_BYTES": 20_000, "SORTED_BYTES": 3_000, "MOST_PIECES": 20, "HASHED_BYTES": 700}.items():
+    for name, value in {"BLOCK_BYTES": 10_000, "SORTED_BYTES": 3_000, "MOST_PIECES": 20, "HASHED_BYTES": 700}.items():
         monkeypatch.setattr(passages, name, value)
     line = "This line stands in a great many documents and always says the same thing. "
     texts = made_up(9, 200) + [f"{i * 7919} {line}{i * 104729}" for i in range(150)]

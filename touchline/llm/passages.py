@@ -9,20 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import arrow_function
 from touchline.llm.suffixes import Text, common_prefixes, suffix_array
 
-#: Bytes of pieces that one shard gets on average, and bytes sorted in one suffix array.
-SHARD_BYTES, SORTED_BYTES = 24 << 20, 2 << 20
+#: Bytes of text that are taken together, on average, and bytes sorted in one suffix array.
+BLOCK_BYTES, SORTED_BYTES = 16 << 20, 2 << 20
 
 #: Bytes hashed at a time.
 HASHED_BYTES = 1 << 16
 
-#: An anchor with more pieces than this is frequent: its passages are dealt out one by one.
+#: An anchor with more pieces than this is frequent: its strings are dealt out one by one.
 MOST_PIECES = 1 << 14
 
-#: Frequent anchors at most. An anchor needs a greater share of all pieces where there could be more.
-MOST_FREQUENT = 1 << 20
+SPAN = "array<struct<start: bigint, stop: bigint>>"
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,22 +34,25 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     bytes. Ids are whole numbers and unique; rows with a NULL id are left out. Other columns are not returned.
 
     Equal strings meet in one shard: each string goes with its anchor, the short substring of least
-    hash, and neighbouring strings with one anchor travel as one piece of text. Shards sort the suffixes of the pieces
-    whose anchor several documents have. A copy of a piece within one batch of
-    documents is decided on the spot, and strings around a frequent anchor are dealt out singly, so neither
-    many copies nor a frequent phrase fill a shard.
+    hash, and neighbouring strings with one anchor travel as one piece of text. Blocks of documents first list
+    their anchors, and only pieces whose anchor occurs again are sent. Shards sort the suffixes of their
+    pieces. A copy of a piece within one block is decided on the spot, and strings around a frequent anchor are dealt
+    out singly, so neither many copies nor a frequent phrase fill a shard.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    removed = _removed_spans(texts.where(F.length("text") >= length), length).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    joined = arrow_function("array<struct<start: bigint, stop: bigint>>", lambda: merged_spans)
-    cut = arrow_function("binary", lambda: _without)
-    return (texts.join(removed, "id", "left")
-            .withColumn("removed", F.when(F.col("spans").isNull(), F.array().cast("array<struct<start: bigint, stop: bigint>>"))
-                        .otherwise(joined("spans")))
-            .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), F.length("text").cast("bigint").alias("n_bytes"),
-                    "removed", F.when(F.size("removed") == 0, F.col("text")).otherwise(cut("text", "removed")).alias("kept")))
+    blocks = int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    # The three uses of this grouping share one shuffle of the texts.
+    by_block = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
+    # Anchors take about a byte for each of text, the pieces that are left about as much.
+    anchors = by_block.applyInArrow(lambda group: _listed(group, length, blocks), "shard int, block int, anchors binary")
+    again = anchors.groupBy("shard").applyInArrow(_occurring_again, "block int, anchors binary")
+    pieces = by_block.cogroup(again.groupBy("block")).applyInArrow(
+        lambda group, anchors: _sent(group, anchors, length, blocks), "shard int, pieces binary, decided binary")
+    spans = pieces.groupBy("shard").applyInArrow(lambda group: _settled(group, length), "block int, spans binary")
+    return by_block.cogroup(spans.groupBy("block")).applyInArrow(
+        _cut, f"id bigint, n_bytes bigint, removed {SPAN}, kept binary").select(
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_bytes", "removed", "kept")
 
 
 def removed_bytes(spans: Column | str = "removed") -> Column:
@@ -59,63 +60,99 @@ def removed_bytes(spans: Column | str = "removed") -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
 
 
-def merged_spans(spans: pa.Array) -> pa.Array:
-    """Join overlapping and touching spans of each row; they are sorted by start."""
-    result = []
-    for row in spans.to_pylist():
-        merged = []
-        for span in row or []:
-            if merged and span["start"] <= merged[-1]["stop"]:
-                merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
+def _listed(group: pa.Table, length: int, shards: int) -> pa.Table:
+    """The anchors of a block with their number of pieces, dealt to shards."""
+    anchor, n = np.unique(_runs(*_bytes(group["text"]), length)[2], return_counts=True)
+    block = group["block"][0].as_py() if group.num_rows else 0
+    rows = _dealt(pa.table({"anchor": anchor, "n": n.astype(np.uint32)}), anchor % shards, shards)
+    return pa.table({"shard": pa.array([s for s, _ in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int32()),
+                     "anchors": pa.array([_packed(part) for _, part in rows], pa.binary())})
+
+
+def _occurring_again(group: pa.Table) -> pa.Table:
+    """For each block, those of its anchors that have several pieces in all, and which are frequent."""
+    parts = [_unpacked(part) for part in group["anchors"]]
+    table = pa.concat_tables(parts)
+    anchor, of = np.unique(table["anchor"].to_numpy(), return_inverse=True)
+    total = np.bincount(of, table["n"].to_numpy(), len(anchor))[of]
+    edges = np.cumsum([0, *(part.num_rows for part in parts)])
+    found = []
+    for part, first, last in zip(parts, edges[:-1], edges[1:], strict=True):
+        n = total[first:last]
+        found.append(_packed(pa.table({"anchor": part["anchor"], "frequent": n > MOST_PIECES}).filter(pa.array(n > 1))))
+    return pa.table({"block": group["block"], "anchors": pa.array(found, pa.binary())})
+
+
+def _sent(group: pa.Table, anchors: pa.Table, length: int, shards: int) -> pa.Table:
+    """The pieces of a block whose anchor occurs again, dealt to shards, and the spans decided within the block."""
+    if not group.num_rows or not anchors.num_rows:
+        return pa.table({"shard": pa.array([], pa.int32()), "pieces": pa.array([], pa.binary()), "decided": pa.array([], pa.binary())})
+    again = pa.concat_tables(_unpacked(part) for part in anchors["anchors"])
+    known = again["anchor"].to_numpy()
+    frequent = known[again["frequent"].to_numpy()]
+    data, edges = _bytes(group["text"])
+    start, count, anchor = _runs(data, edges, length)
+    keep = np.isin(anchor, known)
+    start, count, anchor = _singled_out(data, start[keep], count[keep], anchor[keep], frequent, length)
+    shard, pieces, spans = [], [], []
+    # Parts of a block of about its usual size, so a very long text takes no more memory.
+    part = np.cumsum(count + length - 1) // BLOCK_BYTES
+    for p in np.unique(part):
+        of = slice(*np.searchsorted(part, [p, p + 1]))
+        table, decided = _first_copies(_pieces(group, data, edges, start[of], count[of], anchor[of], length))
+        share = np.linspace(0, decided.num_rows, shards + 1).astype(int)
+        rows = dict(_dealt(table, table["anchor"].to_numpy() % shards, shards))
+        for s in range(shards):
+            if s in rows or share[s + 1] > share[s]:
+                shard.append(s)
+                pieces.append(_packed(rows.get(s, table.slice(0, 0))))
+                spans.append(_packed(decided.slice(share[s], share[s + 1] - share[s])))
+    return pa.table({"shard": pa.array(shard, pa.int32()), "pieces": pa.array(pieces, pa.binary()), "decided": pa.array(spans, pa.binary())})
+
+
+def _settled(group: pa.Table, length: int) -> pa.Table:
+    """All spans that a shard finds or was told of, packed by block."""
+    table, copies = _first_copies(_shared(pa.concat_tables(_unpacked(part) for part in group["pieces"])))
+    spans = pa.concat_tables([*(_unpacked(part) for part in group["decided"]), copies,
+                              *(_repeated(part, length) for part in _parts(table))])
+    block = spans["block"].to_numpy()
+    rows = _dealt(spans, block, int(block.max(initial=-1)) + 1)
+    return pa.table({"block": pa.array([b for b, _ in rows], pa.int32()), "spans": pa.array([_packed(part) for _, part in rows], pa.binary())})
+
+
+def _cut(group: pa.Table, spans: pa.Table) -> pa.Table:
+    """Each text of a block without its spans."""
+    ids = group["id"].to_pylist()
+    removed = {i: [] for i in ids}
+    if spans.num_rows:
+        found = pa.concat_tables(_unpacked(part) for part in spans["spans"]).sort_by([("id", "ascending"), ("start", "ascending")])
+        for i, start, stop in zip(*(found[c].to_pylist() for c in ("id", "start", "stop")), strict=True):
+            own = removed[i]
+            if own and start <= own[-1]["stop"]:
+                own[-1]["stop"] = max(own[-1]["stop"], stop)
             else:
-                merged.append(span)
-        result.append(merged)
-    return pa.array(result, spans.type)
-
-
-def _without(batch: tuple[pa.Array, pa.Array]) -> pa.Array:
-    kept = []
-    for text, spans in zip(*(column.to_pylist() for column in batch), strict=True):
-        edges = [0, *(edge for s in spans or [] for edge in (s["start"], s["stop"])), len(text)]
-        kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-    return pa.array(kept, pa.binary())
-
-
-def _removed_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``id``, ``start`` and ``stop`` of repeated strings; they may overlap."""
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # A piece has half as many strings as an anchor can have places, and is one string shorter than twice that.
-    pieces = max(1, 2 * total // _places(length))
-    frequent = _frequent_anchors(texts, length, pieces)
-    shards = int((total + pieces * length) // SHARD_BYTES) + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table, decided = _first_copies(_pieces(batch, length, frequent))
-            shard = table["anchor"].to_numpy() % shards
-            order = np.argsort(shard, kind="stable")
-            table = table.take(pa.array(order))
-            edges = np.searchsorted(shard[order], np.arange(shards + 1))
-            share = np.linspace(0, decided.num_rows, shards + 1).astype(int)
-            for s in range(shards):
-                if edges[s + 1] > edges[s] or share[s + 1] > share[s]:
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": pa.array([s], pa.int32()),
-                        "pieces": [_packed(table.slice(edges[s], edges[s + 1] - edges[s]))],
-                        "decided": [_packed(decided.slice(share[s], share[s + 1] - share[s]))]})
-
-    def settle(group: pa.Table) -> pa.Table:
-        decided = [_unpacked(part) for part in group["decided"]]
-        table, copies = _first_copies(_shared(pa.concat_tables(_unpacked(part) for part in group["pieces"])))
-        return pa.concat_tables([*decided, copies, *(_repeated(part, length) for part in _parts(table))]).combine_chunks()
-
-    return texts.mapInArrow(send, "shard int, pieces binary, decided binary").groupBy("shard").applyInArrow(
-        settle, "id bigint, start bigint, stop bigint")
+                own.append({"start": start, "stop": stop})
+    kept, sizes = [], []
+    for i, text in zip(ids, group["text"], strict=True):
+        text = text.as_buffer()
+        edges = [0, *(edge for s in removed[i] for edge in (s["start"], s["stop"])), len(text)]
+        kept.append(b"".join(memoryview(text)[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        sizes.append(len(text))
+    return pa.table({"id": group["id"], "n_bytes": pa.array(sizes, pa.int64()),
+                     "removed": pa.array([removed[i] for i in ids], pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
+                     "kept": pa.array(kept, pa.binary())})
+
+
+def _dealt(table: pa.Table, to: np.ndarray, n: int) -> list[tuple[int, pa.Table]]:
+    """Rows of a table by the number each goes to."""
+    table = table.take(pa.array(np.argsort(to, kind="stable")))
+    ends = np.cumsum(np.bincount(to, minlength=n)) if len(to) else np.zeros(n, int)
+    return [(int(s), table.slice(first, last - first)) for s, (first, last) in enumerate(zip([0, *ends[:-1]], ends)) if last > first]
 
 
 def _packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
@@ -125,8 +162,8 @@ def _unpacked(value: pa.Scalar) -> pa.Table:
 
 
 def _anchor_bytes(length: int) -> int:
-    """Bytes of an anchor: a power of two, a third of the string at most."""
-    return 1 << max(length // 3, 1).bit_length() - 1
+    """Bytes of an anchor. Longer ones are shared by fewer documents, shorter ones by more strings."""
+    return max(length // 3, 1)
 
 
 def _places(length: int) -> int:
@@ -136,94 +173,79 @@ def _places(length: int) -> int:
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """Least hash of an anchor's bytes within each string of ``length`` bytes."""
-    found = [np.empty(0, np.uint64)]
     places = _places(length)
-    for start in range(0, len(data) - length + 1, HASHED_BYTES):
-        part = (data[start:start + HASHED_BYTES + length - 1].astype(np.uint64) + np.uint64(1)) * ODD
-        part ^= part >> np.uint64(29)
-        factor, size = int(ODD), 1
-        while size < _anchor_bytes(length):
-            part = part[:-size] * np.uint64(factor) + part[size:]
-            factor, size = factor * factor % 2 ** 64, 2 * size
-        part ^= part >> np.uint64(32)
-        part *= ODD
-        part ^= part >> np.uint64(29)
-        size = 1
-        while 2 * size <= places:
-            part = np.minimum(part[:-size], part[size:])
-            size *= 2
-        if size < places:
-            part = np.minimum(part[:size - places], part[places - size:])
-        found.append(part)
-    return np.concatenate(found)
-
-
-def _runs(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
-    """All texts of a batch as one array, where each begins, and runs of strings with one anchor: start, number, anchor."""
-    column = batch.column(1)
-    edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0]:edges[-1]]
-    edges -= edges[0]
-    anchor = _anchors(data, length)
-    new = np.ones(len(anchor), bool)
-    new[1:] = anchor[1:] != anchor[:-1]
-    # Strings across the end of a text do not count.
-    new[edges[1:-1]] = True
-    new[edges[1:-1] - length + 1] = True
-    start = np.flatnonzero(new)
-    count = np.diff(start, append=len(anchor))
-    inside = edges[np.searchsorted(edges, start, "right")] - start >= length
-    return data, edges, start[inside], count[inside], anchor[start[inside]]
-
-
-def _frequent_anchors(texts: DataFrame, length: int, pieces: int) -> np.ndarray:
-    """Anchors of more than ``MOST_PIECES`` pieces, sorted; ``MOST_FREQUENT`` bounds their number.
-
-    A batch reports the anchors that have half the share of its pieces that a frequent one has of all, so every
-    frequent anchor is reported by some batches, with half of its pieces at least.
-    """
-    least = max(MOST_PIECES, 4 * pieces // MOST_FREQUENT)
-    if pieces < least:
-        return np.empty(0, np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors, n = np.unique(_runs(batch, length)[4], return_counts=True)
-            often = n >= n.sum() * least / pieces / 2
-            yield pa.RecordBatch.from_pydict({"anchor": anchors[often].view(np.int64), "n": n[often]})
-
-    found = texts.mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least / 2).select("anchor").toArrow()
-    return np.sort(found["anchor"].to_numpy().view(np.uint64))
-
-
-def _pieces(batch: pa.RecordBatch, length: int, frequent: np.ndarray) -> pa.Table:
-    """Pieces of text with their document, place and anchor."""
-    data, edges, start, count, anchor = _runs(batch, length)
-    single = np.isin(anchor, frequent)
-    if single.any():
-        of = np.repeat(np.flatnonzero(single), count[single])
-        each = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(count[single]) - count[single], count[single])
-        strings = np.lib.stride_tricks.sliding_window_view(data, length)[each]
-        # The whole string is its own anchor.
-        own = np.zeros(len(each), np.uint64)
-        for i in range(length):
-            own = (own ^ strings[:, i]) * ODD
-            own ^= own >> np.uint64(31)
-        start, count = np.append(start[~single], each), np.append(count[~single], np.ones(len(each), np.int64))
-        anchor = np.append(anchor[~single], own)
+    part = (data.astype(np.uint64) + np.uint64(1)) * ODD
+    part ^= part >> np.uint64(29)
+    size = 1
+    while size < _anchor_bytes(length):
+        step = min(size, _anchor_bytes(length) - size)
+        part = part[:-step] * ODD ^ part[step:]
+        part ^= part >> np.uint64(31)
+        size += step
+    part *= ODD
+    part ^= part >> np.uint64(29)
+    size = 1
+    while 2 * size <= places:
+        part = np.minimum(part[:-size], part[size:])
+        size *= 2
+    return np.minimum(part[:size - places], part[places - size:]) if size < places else part
+
+
+def _bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column as one array, and where each begins and the last ends."""
+    values = column.combine_chunks().cast(pa.large_binary())
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    edges = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
+    return data, edges - edges[0]
+
+
+def _runs(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor within texts: start, number of strings, anchor."""
+    starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    # Strings across the end of a text do not count, so runs end before them.
+    breaks = np.unique(np.concatenate([edges, edges - length + 1]))
+    strings = max(len(data) - length + 1, 0)
+    for first in range(0, strings, HASHED_BYTES):
+        anchor = _anchors(data[first:first + HASHED_BYTES + length - 1], length)
+        new = np.ones(len(anchor), bool)
+        new[1:] = anchor[1:] != anchor[:-1]
+        new[breaks[slice(*np.searchsorted(breaks, [first, first + len(anchor)]))] - first] = True
+        start = np.flatnonzero(new)
+        starts.append(start + first)
+        anchors.append((anchor[start] >> np.uint64(32)).astype(np.uint32))
+    start = np.concatenate(starts)
+    count = np.diff(start, append=strings)
+    inside = edges[np.minimum(np.searchsorted(edges, start, "right"), len(edges) - 1)] - start >= length
+    return start[inside], count[inside], np.concatenate(anchors)[inside]
+
+
+def _singled_out(data: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, frequent: np.ndarray,
+                 length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace runs around frequent anchors by their single strings, each an anchor of its own."""
+    often = np.isin(anchor, frequent)
+    if not often.any():
+        return start, count, anchor
+    n = count[often]
+    each = np.repeat(start[often] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    own = np.zeros(len(each), np.uint64)
+    for i in range(length):
+        own = (own ^ data[each + i]) * ODD
+        own ^= own >> np.uint64(31)
+    return (np.append(start[~often], each), np.append(count[~often], np.ones(len(each), np.int64)),
+            np.append(anchor[~often], (own >> np.uint64(32)).astype(np.uint32)))
+
+
+def _pieces(group: pa.Table, data: np.ndarray, edges: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray,
+            length: int) -> pa.Table:
+    """Pieces of text with their block, document, place and anchor."""
     doc = np.searchsorted(edges, start, "right") - 1
     sizes = count + length - 1
-    ends = np.cumsum(sizes)
-    # Slices keep the index of all bytes from being held at once.
-    parts = [data[:0]]
-    for i in range(0, len(start), HASHED_BYTES):
-        part = slice(i, i + HASHED_BYTES)
-        shift = start[part] - (ends[part] - sizes[part] - (ends[i] - sizes[i]))
-        parts.append(data[np.repeat(shift, sizes[part]) + np.arange(sizes[part].sum())])
+    ends = np.append(0, np.cumsum(sizes))
     return pa.table({
-        "anchor": (anchor >> np.uint64(32)).astype(np.uint32), "id": batch.column(0).take(pa.array(doc)),
-        "start": start - edges[doc], "text": _binary(np.concatenate(parts), np.append(0, ends))})
+        "anchor": anchor, "block": group["block"].take(pa.array(doc)), "id": group["id"].take(pa.array(doc)), "start": start - edges[doc],
+        "text": _binary(data[np.repeat(start - ends[:-1], sizes) + np.arange(ends[-1])], ends)})
 
 
 def _binary(data: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -234,14 +256,15 @@ def _sizes(table: pa.Table) -> np.ndarray:
     return pa.compute.binary_length(table["text"]).to_numpy()
 
 
-def _spans(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
-    return pa.table({"id": pa.array(ids, pa.int64()), "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64())})
+def _spans(pieces: pa.Table, start: np.ndarray, stop: np.ndarray) -> pa.Table:
+    """Spans in the documents of these pieces."""
+    return pa.table({"block": pieces["block"], "id": pieces["id"], "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64())})
 
 
 def _first_copies(table: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Pieces less those that a document with a smaller id has as well, and the spans of the latter."""
     if not table.num_rows:
-        return table, _spans([], [], [])
+        return table, _spans(table, [], [])
     same = table["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     ids = table["id"].to_numpy()
     smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
@@ -249,7 +272,7 @@ def _first_copies(table: pa.Table) -> tuple[pa.Table, pa.Table]:
     copy = ids > smallest[same]
     copies = table.filter(pa.array(copy))
     start = copies["start"].to_numpy()
-    return table.filter(pa.array(~copy)), _spans(copies["id"].to_numpy(), start, start + _sizes(copies))
+    return table.filter(pa.array(~copy)), _spans(copies, start, start + _sizes(copies))
 
 
 def _shared(table: pa.Table) -> pa.Table:
@@ -279,10 +302,8 @@ def _parts(table: pa.Table) -> Iterator[pa.Table]:
 
 def _repeated(table: pa.Table, length: int) -> pa.Table:
     """Spans of the strings in these pieces that a document with a smaller id has as well."""
-    text = table["text"].combine_chunks()
-    edges = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
-    data = np.frombuffer(text.buffers()[2], np.uint8)[edges[0]:edges[-1]]
-    sizes, edges = np.diff(edges), edges - edges[0]
+    data, edges = _bytes(table["text"])
+    sizes = np.diff(edges)
     whole = Text(data)
     order = suffix_array(whole)
     new = common_prefixes(whole, order, length)[order] < length
@@ -296,9 +317,13 @@ def _repeated(table: pa.Table, length: int) -> pa.Table:
     repeated = np.empty(len(data), bool)
     repeated[order] = ids[order] > np.repeat(smallest, np.diff(group, append=len(data)))
     repeated &= inside
-    # The last string of a piece never counts as repeated beyond it, so runs end within pieces.
-    change = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
-    first, end = change[::2], change[1::2]
+    # Runs of repeated strings, each within one piece.
+    border = np.zeros(len(data) + 1, bool)
+    border[edges] = True
+    border[1:-1] |= repeated[1:] != repeated[:-1]
+    first = np.flatnonzero(border)
+    first, end = first[:-1], first[1:]
+    first, end = first[repeated[first]], end[repeated[first]]
     piece = np.searchsorted(edges, first, "right") - 1
     start = table["start"].to_numpy()[piece] + first - edges[piece]
-    return _spans(table["id"].to_numpy()[piece], start, start + end - first + length - 1)
+    return _spans(table.take(pa.array(piece)), start, start + end - first + length - 1)

@@ -44,3 +44,10 @@ def rows(extra=()):
 
 def frame(spark, extra=()):
     return spark.createDataFrame(rows(extra), CURATED_SCHEMA)
+
+
+def played(match_id, season, home, away, home_goals, away_goals, league="LG", day=0):
+    """A finished match as a curated row; matches follow each other by a day per id."""
+    result = "H" if home_goals > away_goals else "A" if home_goals < away_goals else "D"
+    return (match_id, datetime(season, 8, 1) + timedelta(days=day or match_id % 300), "League", league, season, home, away,
+            home_goals, away_goals, home_goals + away_goals, result, "FINISHED", None, None, league)

@@ -16,15 +16,18 @@ from touchline.functions import expressions as E
 from touchline.functions.schema import CURATED_COLUMNS
 
 
-def parsed(doc: str | Column = "doc") -> Column:
-    """The document as a VARIANT, NULL unless the whole text is one JSON value.
+def with_parsed(df: DataFrame, doc: str = "doc", name: str = "_v") -> DataFrame:
+    """Add the document as a VARIANT, NULL unless the whole text is one JSON value.
 
     The parser ignores what follows a value. As the first of two elements, a
-    document with anything behind it breaks the array or adds to it.
+    document with anything behind it breaks the array or adds to it. The array
+    comes out of a generator, which filters do not pass, so each document is
+    parsed once however often the result is used.
     """
     both = F.try_parse_json(F.concat(F.lit("["), E.col(doc), F.lit(',"end"]')))
     elements = F.try_variant_get(both, "$", "array<variant>")
-    return F.when(F.size(elements) == 2, F.try_variant_get(both, "$[0]", "variant"))
+    once = df.select("*", F.inline(F.array(F.struct(elements.alias("_elements")))))
+    return once.withColumn(name, F.when(F.size("_elements") == 2, F.col("_elements")[0])).drop("_elements")
 
 
 def match_columns(v: Column, league_code: Column) -> list[Column]:
@@ -50,6 +53,17 @@ def match_columns(v: Column, league_code: Column) -> list[Column]:
     ]
 
 
+def judge_docs(df: DataFrame, keep: list[str], doc: str = "doc", league_code: str = "league_code") -> DataFrame:
+    """One curated row per input row, with the ``reason`` why its ``doc`` is no match document, else NULL.
+
+    ``keep`` lists input columns carried next to the curated ones.
+    """
+    parsed = with_parsed(df, doc)
+    reason = F.when(F.col("_v").isNull(), "malformed_json").when(~E.is_json_object("_v"), "not_an_object")
+    return parsed.select(*match_columns(F.col("_v"), F.col(league_code)),
+                         *[F.col(c) for c in keep if c not in CURATED_COLUMNS], reason.alias("reason"))
+
+
 def normalize_docs(df: DataFrame, doc: str = "doc", league_code: str = "league_code",
                    keep: list[str] | None = None) -> DataFrame:
     """One curated row per input row whose ``doc`` is a JSON object.
@@ -58,18 +72,12 @@ def normalize_docs(df: DataFrame, doc: str = "doc", league_code: str = "league_c
     example ``run_date`` and ``pos`` for deduplication). Rows whose document
     is not a JSON object are dropped here; ``quarantine_docs`` returns them.
     """
-    keep = keep or []
-    with_v = df.select(*[F.col(c) for c in dict.fromkeys(keep + [league_code])],
-                       parsed(doc).alias("_v"))
-    objects = with_v.where(E.is_json_object("_v"))
-    return objects.select(*match_columns(F.col("_v"), F.col(league_code)),
-                          *[F.col(c) for c in keep if c not in CURATED_COLUMNS])
+    return judge_docs(df, keep or [], doc, league_code).where("reason IS NULL").drop("reason")
 
 
 def quarantine_docs(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Input rows whose ``doc`` is not a JSON object, with a reason."""
-    v = parsed(doc)
-    return (df.withColumn("_v", v)
+    return (with_parsed(df, doc)
               .where(~E.is_json_object("_v"))
               .withColumn("reason", F.when(F.col("_v").isNull(), "malformed_json")
                                      .otherwise("not_an_object"))

@@ -15,7 +15,7 @@ from touchline.functions.schema import CURATED_COLUMNS
 from touchline.operators import analytics as A
 from touchline.operators import dedupe as D
 from touchline.operators import validate as V
-from touchline.operators.normalize import normalize_docs, quarantine_docs
+from touchline.operators.normalize import judge_docs, normalize_docs
 from touchline.session import ensure_utc, work_dir
 from touchline.sources import responses as R
 from touchline.sources import sinks as K
@@ -25,7 +25,7 @@ from touchline.sources.tables import curated, read_curated, read_table, table_ex
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return normalize_docs(SN.raw_scan(read_table(spark, root, "match_snapshots")),
+    return normalize_docs(SN.readable_records(read_table(spark, root, "match_snapshots")),
                           keep=["run_date", "landed_at", "pos", "doc"])
 
 
@@ -39,6 +39,35 @@ def _latest_versions(spark: SparkSession, root: str, what: str | None = None) ->
     return D.dedupe_snapshots(versions)
 
 
+#: What the quarantine keeps of a record.
+RECORD_COLUMNS = ["league_code", "run_date", "snapshot_path", "landed_at", "pos", "doc"]
+
+
+def curate_records(records: DataFrame, target: str, order: list | None = None) -> None:
+    """Write the latest version of every match in ``records`` to the curated table.
+
+    ``records`` has ``RECORD_COLUMNS`` and what ``order`` sorts by, newest first.
+    Only the partitions present are replaced. Documents that are not JSON
+    objects go to a quarantine folder beside the table. They have no match id,
+    so they pass the reduction like other records without one, and every
+    document is parsed once for both tables.
+    """
+    spark = records.sparkSession
+    judged = judge_docs(records, keep=records.columns)
+    settled = D.latest_records(judged, order).withColumn("doc", F.when(F.col("reason").isNotNull(), F.col("doc")))
+    staged = work_dir(spark, "settled")
+    settled.write.parquet(staged)
+    settled = spark.read.parquet(staged)
+    latest = settled.where("reason IS NULL")
+    K.refuse_empty(latest, "curated table")
+    K.write_curated(latest, target, checked=True)
+    settled.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason").write.mode("overwrite").parquet(quarantine_path(target))
+
+
+def quarantine_path(target: str) -> str:
+    return target.rstrip("/") + "_quarantine"
+
+
 def curate_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the deduplicated curated table from every landed snapshot record.
 
@@ -48,14 +77,25 @@ def curate_snapshots(spark: SparkSession, root: str, target: str | None = None)
     quarantine folder beside it. Returns per-league row counts of the
     written table.
     """
+    ensure_utc(spark)
     target = target or work_dir(spark, "curated")
-    latest = _latest_versions(spark, root, "curated table")
-    K.write_curated(latest, target, checked=True)
-    bad = quarantine_docs(SN.raw_scan(read_table(spark, root, "match_snapshots")))
-    bad.write.mode("overwrite").parquet(target.rstrip("/") + "_quarantine")
+    curate_records(SN.readable_records(read_table(spark, root, "match_snapshots")), target)
     return A.load_audit(read_curated(spark, target))
 
 
+def quarantine_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Documents that curating all snapshot records quarantines, by league, run date and reason.
+
+    Runs the curation and counts what it stored; a record delivered repeatedly counts once.
+    """
+    target = target or work_dir(spark, "curated")
+    curate_snapshots(spark, root, target)
+    reason = F.when(F.col("reason") == "malformed_json", "malformed").otherwise("not_object")
+    return spark.read.parquet(quarantine_path(target)).select(
+        "league_code", "run_date", reason.alias("reason"), "snapshot_path", "landed_at", "pos").distinct().groupBy(
+        "league_code", "run_date", "reason").agg(F.count(F.lit(1)).alias("documents"))
+
+
 def serving_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write every league's latest match versions as one dataset partitioned by
     league: the root is the combined table, each partition a league extract.
@@ -110,22 +150,27 @@ def land_responses(spark: SparkSession, root: str, target: str | None = None) ->
     earlier file. Failed or empty responses are skipped without stopping the
     others. Returns the landed response and record count per folder."""
     ensure_utc(spark)
-    target = target or work_dir(spark, "raw")
-    winners = _landing_winners(read_table(spark, root, "api_responses"))
+    return land(read_table(spark, root, "api_responses"), target or work_dir(spark, "raw")).drop("requested_at")
+
+
+def land(responses: DataFrame, target: str) -> DataFrame:
+    """Land responses under ``target``; returns the landed response, its request time and record count per folder."""
+    spark = responses.sparkSession
     # Stored first, so that each body is parsed once for the files and the counts.
     staged = work_dir(spark, "landing")
-    landing_lines(winners).write.parquet(staged)
+    landing_lines(_landing_winners(responses), ["requested_at"]).write.parquet(staged)
     lines = spark.read.parquet(staged)
     if not lines.isEmpty():
         K.land_records(lines, target)
-    return lines.groupBy("league_code", "run_date", "response_id").agg(F.count(F.lit(1)).alias("records"))
+    return lines.groupBy("league_code", "run_date", "response_id").agg(
+        F.count(F.lit(1)).alias("records"), F.first("requested_at").alias("requested_at"))
 
 
-def landing_lines(winners: DataFrame) -> DataFrame:
-    """One JSON line per match element of the responses to land."""
-    return winners.select("league_code", "run_date", "response_id",
-                          F.posexplode("matches").alias("pos", "elem")).select(
-        "league_code", "run_date", "response_id", "pos", F.to_json("elem").alias("line"))
+def landing_lines(winners: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One JSON line per match element of the responses to land, with the columns in ``keep``."""
+    kept = ["league_code", "run_date", "response_id", *(keep or [])]
+    return winners.select(*kept, F.posexplode("matches").alias("pos", "elem")).select(
+        *kept, "pos", F.to_json("elem").alias("line"))
 
 
 def busiest_request_day(responses: DataFrame):

@@ -42,7 +42,7 @@ def raw_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_versions(spark: SparkSession, root: str) -> DataFrame:
     """Normalised snapshot records with their run date, landing time, position and doc."""
-    scanned = SN.raw_scan(_tab(spark, root, "match_snapshots"))
+    scanned = SN.readable_records(_tab(spark, root, "match_snapshots"))
     return normalize_docs(scanned, keep=["run_date", "landed_at", "pos", "doc"])
 
 
@@ -92,7 +92,7 @@ def valid_matches(spark: SparkSession, root: str, target: str | None = None) ->
 def _split_by_reason(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
     """Write ``rows`` to the partitions ``valid=true`` and ``valid=false`` of ``target``; returns them read back."""
     rows.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").partitionBy("valid").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:

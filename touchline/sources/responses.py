@@ -12,11 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import expressions as E
-from touchline.operators.normalize import match_columns, parsed
-
-
-def _body() -> Column:
-    return parsed("body")
+from touchline.operators.normalize import match_columns, with_parsed
 
 
 def _matches(v: Column) -> Column:
@@ -30,8 +26,7 @@ def with_matches(responses: DataFrame) -> DataFrame:
     A response counts when its status is 200 and its body is a JSON object
     with a ``matches`` array.
     """
-    return (responses
-            .withColumn("_v", _body())
+    return (with_parsed(responses, "body")
             .withColumns({
                 "league_code": F.upper("competition_code"),
                 "counts": F.coalesce(

@@ -12,8 +12,6 @@ tasks instead of funnelling it into one.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +78,10 @@ def finish_replacement(spark: SparkSession, path: str, keys: list[str]) -> None:
     filled = rows.select(*keys).distinct()
     emptied = touched.join(filled, [touched[k].eqNullSafe(filled[k]) for k in keys], "left_anti")
     for key in emptied.collect():
-        folder = "/".join(f"{k}={_folder_name(v)}" for k, v in zip(keys, key, strict=True))
+        folder = "/".join(f"{k}={_folder_name(spark, v)}" for k, v in zip(keys, key, strict=True))
         rows.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
-    spark.createDataFrame([], touched.schema).write.mode("overwrite").parquet(f"{stage}/touched")
+    for name, stored in (("touched", touched), ("rows", rows)):
+        spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(f"{stage}/{name}")
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -95,8 +94,11 @@ def _stage(path: str) -> str:
     return f"{path.rstrip('/')}_replacement"
 
 
-def _folder_name(value: object) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe=" !$&()+,-.;@_~")
+def _folder_name(spark: SparkSession, value: object) -> str:
+    """Name that Spark gives the folder of a partition value."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(str(value))
 
 
 def partition_counts(spark: SparkSession, path: str, written: DataFrame, keys: list[str]) -> DataFrame:
@@ -146,6 +148,14 @@ def land_records(records: DataFrame, path: str) -> None:
      .partitionBy("league_code", "run_date").text(path))
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the files that ``land_records`` wrote, with their position in the file."""
+    files = spark.read.schema("value string, league_code string, run_date date").option("wholetext", True).text(path)
+    return files.select("league_code", "run_date", F.col("_metadata.file_path").alias("snapshot_path"),
+                        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "doc")).withColumn(
+        "pos", F.col("pos").cast("bigint"))
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON lines with their league and run date."""
     return (spark.read.schema("value string, league_code string, run_date date").text(path)

@@ -152,7 +152,7 @@ def curate_stream(spark: SparkSession, records: DataFrame, target: str,
     from a stream of snapshot records; optionally also every league table
     under ``target/standings``, recomputed for the leagues a batch touches
     from their latest versions (one row per match)."""
-    versions = normalize_docs(SN.raw_scan(records), keep=["run_date", "landed_at", "pos", "doc"])
+    versions = normalize_docs(SN.readable_records(records), keep=["run_date", "landed_at", "pos", "doc"])
     current = f"{target}/current"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

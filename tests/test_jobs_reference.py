@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from touchline.plans import curation
+from touchline.plans import curation, ingestion
 from touchline.plans import curation_sql as Q
+from touchline.plans import raw_sql as RQ
 from touchline.streaming import jobs as S
 from touchline.streaming import jobs_sql as SQ
 
@@ -16,6 +17,8 @@ from duck import connect, run
 
 CASES = {
     "curate_snapshots": (curation.curate_snapshots, Q.CURATE_SNAPSHOTS_SQL),
+    "quarantine_report": (curation.quarantine_report, RQ.QUARANTINE_REPORT_SQL),
+    "ingest_and_curate": (ingestion.ingest_and_curate, Q.INGEST_AND_CURATE_SQL),
     "serving_export": (curation.serving_export, Q.SERVING_EXPORT_SQL),
     "curated_sink": (curation.curated_sink, Q.CURATED_SINK_SQL),
     "date_partitioned_write": (curation.date_partitioned_write, Q.DATE_PARTITIONED_WRITE_SQL),

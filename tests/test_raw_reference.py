@@ -16,6 +16,7 @@ CASES = {
     "raw_scan": (reports.raw_scan, Q.RAW_SCAN_SQL),
     "normalize_matches": (reports.normalize_matches, Q.NORMALIZE_MATCHES_SQL),
     "dedupe_snapshots": (reports.dedupe_snapshots, Q.DEDUPE_SNAPSHOTS_SQL),
+    "match_history": (reports.match_history, Q.MATCH_HISTORY_SQL),
     "score_corrections": (reports.score_corrections, Q.SCORE_CORRECTIONS_SQL),
     "snapshot_file_check": (reports.snapshot_file_check, Q.SNAPSHOT_FILE_CHECK_SQL),
     "unwrap_responses": (reports.unwrap_responses, Q.UNWRAP_RESPONSES_SQL),

@@ -33,6 +33,7 @@ CASES = {
     "standings_home": (reports.standings_home, Q.STANDINGS_HOME_SQL),
     "standings_away": (reports.standings_away, Q.STANDINGS_AWAY_SQL),
     "standings_by_league_season": (reports.standings_by_league_season, Q.STANDINGS_BY_LEAGUE_SEASON_SQL),
+    "standings_head_to_head": (reports.standings_head_to_head, Q.STANDINGS_HEAD_TO_HEAD_SQL),
     "per_match_rates": (reports.per_match_rates, Q.PER_MATCH_RATES_SQL),
     "top_attacks": (reports.top_attacks, Q.TOP_ATTACKS_SQL),
     "standings_with_crests": (reports.standings_with_crests, Q.STANDINGS_WITH_CRESTS_SQL),

@@ -6,7 +6,7 @@ write, over views named after the stored tables.
 
 from __future__ import annotations
 
-from touchline.plans.raw_sql import (COUNTING_RESPONSES, DEDUPE_SNAPSHOTS_SQL, is_object_sql,
+from touchline.plans.raw_sql import (COUNTING_RESPONSES, DEDUPE_SNAPSHOTS_SQL, RAW_SCAN_SQL, is_object_sql,
                                      match_columns_sql)
 
 _CURATED = ("match_id, date, competition, competition_code, season, home_team, away_team, "
@@ -18,6 +18,28 @@ SELECT league_code, count(*) AS rows, count(*) FILTER (WHERE status = 'FINISHED'
 FROM ({DEDUPE_SNAPSHOTS_SQL}) d GROUP BY league_code
 """
 
+INGEST_AND_CURATE_SQL = f"""
+WITH landing AS (
+  SELECT league_code, CAST(requested_at AS DATE) AS run_date, requested_at AS landed_at, body
+  FROM {COUNTING_RESPONSES} r WHERE counts AND json_array_length(body, '$.matches') > 0
+  QUALIFY row_number() OVER (PARTITION BY league_code, CAST(requested_at AS DATE)
+                             ORDER BY requested_at DESC, response_id DESC) = 1),
+landed AS (
+  SELECT league_code, run_date, landed_at, i AS pos,
+         CAST(json_extract(body, '$.matches[' || i || ']') AS VARCHAR) AS doc, 1 AS landed
+  FROM landing, range(CAST(json_array_length(body, '$.matches') AS BIGINT)) t(i)),
+records AS (
+  SELECT * FROM landed UNION ALL
+  SELECT league_code, run_date, landed_at, pos, doc, 0 FROM ({RAW_SCAN_SQL}) s),
+v AS (SELECT {match_columns_sql("doc")}, league_code, run_date, landed_at, pos, doc, landed
+      FROM records WHERE {is_object_sql("doc")})
+SELECT {_CURATED} FROM v WHERE match_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY league_code, match_id
+                           ORDER BY run_date DESC NULLS LAST, landed_at DESC NULLS LAST, landed DESC,
+                                    pos DESC NULLS LAST, doc DESC NULLS LAST) = 1
+UNION ALL SELECT {_CURATED} FROM v WHERE match_id IS NULL
+"""
+
 SERVING_EXPORT_SQL = f"""
 SELECT league_code, count(*) AS rows, count(*) FILTER (WHERE status = 'FINISHED') AS finished,
        count(DISTINCT season) AS seasons

@@ -10,7 +10,7 @@ from touchline.plans.curation import RECORD_COLUMNS, curate_records, land
 from touchline.session import ensure_utc, work_dir
 from touchline.sources import sinks as K
 from touchline.sources import snapshots as SN
-from touchline.sources.tables import read_curated, read_table
+from touchline.sources.tables import read_curated, read_table, table_exists
 
 LANDING_SCHEMA = "league_code string, run_date date, response_id bigint, records bigint, requested_at timestamp"
 
@@ -60,6 +60,6 @@ def landed_records(spark: SparkSession, raw: str, landings: str) -> DataFrame:
 
 
 def _landings(spark: SparkSession, path: str) -> DataFrame:
-    if not K.is_finished(spark, path):
+    if not table_exists(spark, path):
         return spark.createDataFrame([], LANDING_SCHEMA)
     return spark.read.schema(LANDING_SCHEMA).parquet(path)

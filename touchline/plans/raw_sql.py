@@ -72,6 +72,31 @@ UNION ALL
 SELECT {_CURATED}, run_date FROM {_VERSIONS} v WHERE match_id IS NULL
 """
 
+MATCH_HISTORY_SQL = f"""
+WITH daily AS (
+  SELECT * FROM {_VERSIONS} v WHERE match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY league_code, match_id, run_date
+                             ORDER BY landed_at DESC NULLS LAST, pos DESC NULLS LAST, doc DESC NULLS LAST) = 1),
+marked AS (
+  SELECT *, row({_CURATED}) IS DISTINCT FROM lag(row({_CURATED})) OVER w AS new
+  FROM daily WINDOW w AS (PARTITION BY league_code, match_id ORDER BY run_date NULLS FIRST)),
+runs AS (
+  SELECT *, CAST(sum(CAST(new AS INTEGER)) OVER w AS INTEGER) AS version
+  FROM marked WINDOW w AS (PARTITION BY league_code, match_id ORDER BY run_date NULLS FIRST)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY league_code, match_id, version) AS snapshots FROM runs)
+SELECT league_code, match_id, version, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY league_code, match_id ORDER BY version) AS valid_to, snapshots,
+       date, competition, competition_code, season, home_team, away_team, home_goals, away_goals, total_goals,
+       result, status, referee, venue
+FROM sized WHERE new
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+SELECT league_code, run_date, CASE WHEN json_valid(doc) THEN 'not_object' ELSE 'malformed' END AS reason,
+       count(DISTINCT (snapshot_path, landed_at, pos)) AS documents
+FROM ({RAW_SCAN_SQL}) s WHERE NOT valid_json GROUP BY ALL
+"""
+
 SCORE_CORRECTIONS_SQL = f"""
 WITH daily AS (
   SELECT * FROM {_VERSIONS} v WHERE match_id IS NOT NULL

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from touchline.operators import analytics as A
 from touchline.operators import dedupe as D
 from touchline.operators import features as FT
+from touchline.operators import history as H
+from touchline.operators import ratings as RT
 from touchline.operators import standings as S
 from touchline.operators import validate as V
 from touchline.operators.normalize import normalize_docs
@@ -57,6 +59,11 @@ def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return D.dedupe_snapshots(snapshot_versions(spark, root))
 
 
+def match_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of every match with the run dates between which the source reported it."""
+    return H.match_history(snapshot_versions(spark, root))
+
+
 def score_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Late full-time score corrections between consecutive snapshots."""
     return D.score_corrections(snapshot_versions(spark, root))
@@ -202,6 +209,16 @@ def standings_by_league_season(spark: SparkSession, root: str) -> DataFrame:
     return S.standings(_cur(spark, root), by=["league_code", "season"])
 
 
+def standings_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """League tables in which matches between teams level on points count first."""
+    return S.standings_head_to_head(_cur(spark, root))
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo ratings of both teams before every finished match."""
+    return RT.team_ratings(_cur(spark, root))
+
+
 def standings_by_matchweek(spark: SparkSession, root: str) -> DataFrame:
     return S.standings_by_week(_cur(spark, root), ["league_code", "season"])
 

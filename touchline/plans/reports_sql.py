@@ -159,6 +159,29 @@ STANDINGS_HOME_SQL = _standings_sql("home", [])
 STANDINGS_AWAY_SQL = _standings_sql("away", [])
 STANDINGS_BY_LEAGUE_SEASON_SQL = _standings_sql("both", ["league_code", "season"])
 
+STANDINGS_HEAD_TO_HEAD_SQL = f"""
+WITH st AS ({STANDINGS_BY_LEAGUE_SEASON_SQL}),
+between AS (
+  SELECT f.* FROM {FINISHED} f
+  JOIN st h ON h.league_code = f.league_code AND h.season IS NOT DISTINCT FROM f.season AND h.team = f.home_team
+  JOIN st a ON a.league_code = f.league_code AND a.season IS NOT DISTINCT FROM f.season AND a.team = f.away_team
+  WHERE h.points = a.points),
+sides AS (
+  SELECT league_code, season, home_team AS team, coalesce(home_goals, 0) - coalesce(away_goals, 0) AS diff,
+         CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS pts FROM between
+  UNION ALL
+  SELECT league_code, season, away_team, coalesce(away_goals, 0) - coalesce(home_goals, 0),
+         CASE result WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END FROM between),
+direct AS (SELECT league_code, season, team, CAST(sum(pts) AS BIGINT) AS p, CAST(sum(diff) AS BIGINT) AS d
+           FROM sides GROUP BY ALL)
+SELECT st.* EXCLUDE (rank), coalesce(p, 0) AS h2h_points, coalesce(d, 0) AS h2h_goal_diff,
+       CAST(row_number() OVER (PARTITION BY st.league_code, st.season
+                               ORDER BY points DESC, coalesce(p, 0) DESC, coalesce(d, 0) DESC, goal_diff DESC,
+                                        goals_for DESC, st.team) AS INTEGER) AS rank
+FROM st LEFT JOIN direct ON direct.league_code = st.league_code AND direct.season IS NOT DISTINCT FROM st.season
+  AND direct.team = st.team
+"""
+
 PER_MATCH_RATES_SQL = f"""
 SELECT team, rank, played,
        round_even(CAST(goals_for AS DOUBLE) / nullif(played, 0) * 100, 0) / 100 AS gf_rate,

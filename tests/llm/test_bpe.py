@@ -16,7 +16,7 @@ def ranks():
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    docs = documents(spark, [*TEXTS, "<|endoftext|> is text", "ab" * 3000, "  \n\n  x\t\t", "=" * 999])
+    docs = documents(spark, [*TEXTS, "a longer text, whole. " * 50_000, "<|endoftext|> is text", "ab" * 3000, "  \n\n  x\t\t", "=" * 999])
     rows = docs.select("text", bpe.encode("text", ranks).alias("ids")).select(
         "text", "ids", bpe.decode("ids", ranks).alias("decoded"), bpe.token_count("ids").alias("n")).collect()
     for row in rows:

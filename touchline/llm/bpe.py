@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterable
 from heapq import heappop, heappush
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from touchline.llm.columns import arrow_function
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-#: Encoded pieces a task remembers before it starts over.
+#: Encoded pieces a Python worker remembers before it starts over.
 REMEMBERED_PIECES = 400_000
 
 #: Characters from which a text is split piece by piece instead of all at once.
@@ -103,13 +105,26 @@ class _Pieces(dict):
         return ids
 
 
+def _worker_pieces(ranks: dict[bytes, int]) -> _Pieces:
+    """The pieces this Python worker has encoded so far.
+
+    A worker runs many tasks, each with its own copy of these functions, so
+    what outlives a task is kept in a module that the tasks share.
+    """
+    shared = sys.modules.setdefault("touchline_worker_pieces", ModuleType("touchline_worker_pieces"))
+    of = hash(frozenset(ranks.items()))
+    if getattr(shared, "of", None) != of:
+        shared.of, shared.pieces = of, _Pieces(ranks)
+    return shared.pieces
+
+
 def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """Token ids of each text as BINARY, little-endian unsigned 32-bit integers.
 
     Special tokens are ordinary text. NULL and empty texts give no ids.
     """
     def prepare():
-        pieces = _Pieces(ranks)
+        pieces = _worker_pieces(ranks)
         pattern = regex.compile(SPLIT_PATTERN)
 
         def split(text: str) -> Iterable[str]:

@@ -238,9 +238,7 @@ def merge_into_curated(spark: SparkSession, target: str, source: DataFrame) -> D
     src = source.select(*CURATED_COLUMNS)
     tgt = read_curated(spark, target)
     keys = src.where(F.col("match_id").isNotNull()).select("league_code", "match_id").distinct()
-    hit = tgt.join(keys, ["league_code", "match_id"], "left_semi")
-    touched = (src.select("league_code", "season")
-               .unionByName(hit.select("league_code", "season")).distinct())
+    touched = touched_partitions(tgt, src)
     in_touched = tgt.join(touched, [tgt["league_code"].eqNullSafe(touched["league_code"]),
                                     tgt["season"].eqNullSafe(touched["season"])], "left_semi")
     kept = (in_touched.where(F.col("match_id").isNotNull())
@@ -252,6 +250,13 @@ def merge_into_curated(spark: SparkSession, target: str, source: DataFrame) -> D
     return read_curated(spark, target)
 
 
+def touched_partitions(target: DataFrame, source: DataFrame) -> DataFrame:
+    """League and season of all rows that merging ``source`` into ``target`` adds or replaces."""
+    keys = source.where(F.col("match_id").isNotNull()).select("league_code", "match_id").distinct()
+    hit = target.join(keys, ["league_code", "match_id"], "left_semi")
+    return source.select("league_code", "season").unionByName(hit.select("league_code", "season")).distinct()
+
+
 def _merge_unkeyed(target: DataFrame, source: DataFrame) -> DataFrame:
     """Rows without an id from both sides. A row found on both sides keeps the
     larger of its two copy counts, so merging the same source again adds no
@@ -273,12 +278,19 @@ def merge_snapshots_into_curated(spark: SparkSession, root: str,
     """
     ensure_utc(spark)
     target = target or work_dir(spark, "merged")
+    start_curated(spark, root, target)
+    return merge_into_curated(spark, target, _latest_versions(spark, root))
+
+
+def start_curated(spark: SparkSession, root: str, target: str) -> bool:
+    """Make sure there is a whole curated table at ``target``; returns whether it had to be started."""
     keys = ["league_code", "season"]
     K.finish_replacement(spark, target, keys)
-    if not table_exists(spark, target):
-        rows = curated(spark, root).select(*CURATED_COLUMNS)
-        K.replace_partitions(rows, rows.select(*keys).distinct(), target, keys)
-    return merge_into_curated(spark, target, _latest_versions(spark, root))
+    if table_exists(spark, target):
+        return False
+    rows = curated(spark, root).select(*CURATED_COLUMNS)
+    K.replace_partitions(rows, rows.select(*keys).distinct(), target, keys)
+    return True
 
 
 # The SQL text the ad-hoc query job is checked with.

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from touchline.functions.schema import FEATURE_COLUMNS
 from touchline.operators import analytics as A
 from touchline.operators import features as FT
 from touchline.operators import model as M
+from touchline.operators import projection as PR
+from touchline.operators.dedupe import dedupe_snapshots
+from touchline.operators.logistic import WEIGHTS_SCHEMA, with_probabilities
+from touchline.plans.curation import merge_snapshots_into_curated
+from touchline.plans.reports import snapshot_versions
 from touchline.session import ensure_utc, work_dir
 from touchline.sources.sinks import is_finished
 from touchline.sources.tables import curated, read_table
@@ -280,12 +286,33 @@ def _models_to_use(spark: SparkSession, root: str, models_root: str | None) -> d
     return train_models_by_league(spark, root, models_root).models
 
 
+def _coefficients(path: str) -> list[list[float]]:
+    """Weights of a saved logistic regression: per class the intercept, then the features."""
+    fitted = PipelineModel.load(path).stages[-1]
+    return np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()]).tolist()
+
+
 def _score_by_league(spark: SparkSession, rows: DataFrame, models: dict[str, tuple[str, str]],
-                     league_col: str, keep: list[str]) -> DataFrame:
-    """Score rows of each league with that league's saved model (one plan).
+                     league_col: str, keep: list[str], workers: int = 8) -> DataFrame:
+    """Score rows of each league with that league's saved model.
 
-    The feature rows are first stored by league, so each model reads its own only.
+    All logistic regressions score in one join with the table of their weights. Each random
+    forest is a branch of the plan; the feature rows are stored by league for them, so
+    each reads its own only.
     """
+    regressions = sorted(league for league, (name, _) in models.items() if name == M.LOGISTIC)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        found = list(pool.map(_coefficients, [models[league][1] for league in regressions]))
+    weights = spark.createDataFrame([(league, 0, w) for league, w in zip(regressions, found, strict=True)], WEIGHTS_SCHEMA)
+    chances = ["p_home", "p_draw", "p_away"]
+    joined = with_probabilities(rows.withColumn("_all", F.lit(0)), weights, league_col, "_all").select(
+        *keep, *chances).withColumn("predicted", M.predicted_outcome())
+    forests = {league: model for league, model in models.items() if model[0] != M.LOGISTIC}
+    return joined.unionByName(_score_with_forests(spark, rows, forests, league_col, keep)) if forests else joined
+
+
+def _score_with_forests(spark: SparkSession, rows: DataFrame, models: dict[str, tuple[str, str]],
+                        league_col: str, keep: list[str]) -> DataFrame:
     stored = work_dir(spark, "rows_to_score")
     rows.withColumn("_league", F.col(league_col)).hint("rebalance", "_league").write.partitionBy("_league").parquet(stored)
     rows = spark.read.schema(rows.withColumn("_league", F.col(league_col)).schema).parquet(stored)
@@ -293,11 +320,6 @@ def _score_by_league(spark: SparkSession, rows: DataFrame, models: dict[str, tup
     for league, (_, target) in sorted(models.items()):
         model = PipelineModel.load(target)
         parts.append(M.predict(model, rows.where(F.col("_league") == league), keep))
-    if not parts:
-        schema = rows.select(*keep).schema
-        for c in ("p_home", "p_draw", "p_away"):
-            schema = schema.add(c, T.DoubleType())
-        return spark.createDataFrame([], schema.add("predicted", T.StringType()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -329,3 +351,19 @@ def predict_all_pairings(spark: SparkSession, root: str, models_root: str | None
     rows = FT.pair_features(FT.candidate_fixtures(cur), latest)
     return _score_by_league(spark, rows, models, "league_code",
                             ["league_code", "home_team", "away_team"])
+
+
+def projected_final_tables(spark: SparkSession, root: str, models_root: str | None = None) -> DataFrame:
+    """Every unfinished league table at its end: points so far plus those the league models expect.
+
+    Uses saved models as ``predict_fixtures`` does. Form comes from the curated table with the latest
+    snapshots merged in, and the matches from the snapshots.
+    """
+    ensure_utc(spark)
+    models = _models_to_use(spark, root, models_root)
+    latest = FT.latest_form(FT.form_features(merge_snapshots_into_curated(spark, root), by_league=True), by_league=True)
+    matches = dedupe_snapshots(snapshot_versions(spark, root)).where(F.col("match_id").isNotNull()).checkpoint()
+    remaining = PR.remaining_matches(matches)
+    keys = ["league_code", "match_id"]
+    scored = _score_by_league(spark, FT.pair_features(remaining, latest), models, "league_code", keys)
+    return PR.projected_tables(matches, remaining.join(scored, keys, "left"))

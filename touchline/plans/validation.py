@@ -44,23 +44,27 @@ def walk_forward_validation(spark: SparkSession, root: str, workers: int = 8) ->
             sizes[r.league_code, r.season] = seen[r.league_code]
         seen[r.league_code] = seen.get(r.league_code, 0) + r.n_test
     folder = work_dir(spark, "season_predictions")
-    spark.createDataFrame([], PREDICTIONS).write.parquet(folder)
+    # A folder for each writer, since writers that finish at the same time would clear each other's files.
+    spark.createDataFrame([], PREDICTIONS).write.parquet(f"{folder}/of=none")
     if sizes:
         weights = fit_together(rows.select(F.col("league_code").alias("key"), F.col("season").alias("at"), "label", *FEATURE_COLUMNS),
                                list(sizes))
-        _right(with_probabilities(rows, weights, "league_code", "season"), M.LOGISTIC).write.mode("append").parquet(folder)
+        _right(with_probabilities(rows, weights, "league_code", "season"), M.LOGISTIC).write.parquet(f"{folder}/of=regressions")
 
-    def grow(league: str) -> None:
+    leagues = sorted({league for league, _ in sizes})
+
+    def grow(number: int) -> None:
+        league = leagues[number]
         own = rows.where(F.col("league_code") == league).coalesce(1).persist()
         for (of, season), n_train in sizes.items():
             if of == league:
                 forest = M.fit(own.where(F.col("season") < season), M.FOREST, n_train)
                 tested = M.predict(forest, own.where(F.col("season") == season), ["league_code", "season", "label"])
-                _right(tested, M.FOREST).write.mode("append").parquet(folder)
+                _right(tested, M.FOREST).write.parquet(f"{folder}/of={number}-{season}")
         own.unpersist()
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(grow, sorted({league for league, _ in sizes})))
+        list(pool.map(grow, range(len(leagues))))
     accuracy = spark.read.schema(PREDICTIONS).parquet(folder).groupBy("league_code", "season", "model").agg(
         F.avg(F.col("right").cast("double")).alias("accuracy"))
     trained = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "league_code string, season bigint, n_train bigint")

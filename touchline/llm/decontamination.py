@@ -57,6 +57,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                    item_text_col: str = "text") -> DataFrame:
     """Add ``n_words`` and ``hits``: each place where a benchmark window occurs.
 
+    They take the place of columns of the same names; all others stay.
+
     A window is ``window`` consecutive words of an item, or a whole shorter item;
     words are compared with A-Z lower-cased. A hit names the item and the first
     and last word, counted from 0. NULL texts have no words and no hits, and an
@@ -76,9 +78,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             # Cutting the plan here keeps one block of the benchmark in a task's memory.
             checkpoint_root(docs.sparkSession)
             docs = docs.checkpoint()
-        docs = docs.select(*kept, scanned.alias("_scan"), *(["hits"] if block else []))
-        new = F.col("_scan.hits")
-        docs = docs.select(*kept, F.col("_scan.n_words").alias("n_words"),
+        docs = docs.select(F.struct(*kept).alias("row"), scanned.alias("scan"), *(["hits"] if block else []))
+        new = F.col("scan.hits")
+        docs = docs.select("row.*", F.col("scan.n_words").alias("n_words"),
                            (F.concat("hits", new) if block else new).alias("hits"))
     return docs
 
@@ -145,9 +147,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Columns stay as they are.
     """
-    found = benchmark_hits(docs, benchmark, window, text_col)
+    # As fields of one column, the documents' own columns meet no column added here.
+    found = benchmark_hits(docs.select(F.struct("*").alias("row"), F.col(f"`{text_col}`").alias("text")), benchmark, window)
     if not spans_only:
-        return found.where(F.size("hits") == 0).select(*docs.columns)
-    cleaned = F.when(F.size("hits") == 0, F.col(text_col)).otherwise(
-        remove_hit_spans(F.col(text_col), F.col("hits")))
-    return found.withColumn(text_col, cleaned).select(*docs.columns)
+        return found.where(F.size("hits") == 0).select("row.*")
+    cleaned = F.when(F.size("hits") == 0, F.col("text")).otherwise(remove_hit_spans("text", "hits"))
+    return found.select(*[(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -35,14 +35,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     Vectors are arrays of whole numbers, so scores are exact; sums must stay
     below 2**53. Returns ``query_id``, ``rank`` from 1, the vector's id and
     ``score``; ties go to the smaller id, and a query with fewer than ``k``
-    candidates gets all of them. NULL vectors take no part; a vector of another
+    candidates gets all of them. NULL and empty vectors take no part; a vector of another
     length than the query is no candidate. Queries are taken in blocks, each sent
     to all tasks. Passes over the vectors count scores in ever finer bins until
     the k-th score of every query is known. A last pass fetches what reaches it.
     """
     spark = vectors.sparkSession
     vectors = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("v")).dropna()
-    queries = queries.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("v")).dropna()
+    queries = queries.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("v")).dropna().where(
+        F.size("v") > 0)
     longest, lengths = vectors.agg(
         F.max(F.aggregate("v", F.lit(0.0), lambda n, x: n + x.cast("double") * x)),
         F.collect_set(F.size("v"))).first()

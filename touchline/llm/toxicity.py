@@ -143,8 +143,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     buckets = arrow_function("array<int>", lambda: lambda texts: pa.array(
         [word_buckets(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int32())))
     # The sample's ids are bounded by max_rows, so no text has to be shuffled.
-    rows = docs.join(F.broadcast(chosen), id_col).select(
-        id_col, buckets(F.col(text_col)).alias("words"), *categories).toArrow().sort_by(id_col)
+    texts = docs.select(id_col, F.col(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), id_col).select(id_col, buckets("_text").alias("words"), *categories).toArrow().sort_by(id_col)
     targets = np.column_stack([rows[c].to_numpy() for c in categories]) if rows.num_rows else \
         np.zeros((0, len(categories)))
     return fit_chain([np.asarray(w, np.int32) for w in rows["words"].to_pylist()], targets, tuple(categories))

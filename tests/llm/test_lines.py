@@ -77,6 +77,26 @@ def test_similar_lines_are_found_beside_an_unlike_first_line(spark):
     assert [r.n_removed for r in drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 1]
 
 
+def test_pairs_are_found_among_many_lines_that_share_most_words(spark):
+    pick = random.Random(7)
+    shared = " ".join(f"common{i}" for i in range(12))
+    texts = []
+    for _ in range(80):
+        own = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=70))
+        texts += [f"{shared} {own}", f"{shared} {own[:-1]}"]
+    left = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in left] == [0, 1] * 80
+
+
+def test_distance_within_a_limit_equals_the_whole_table():
+    pick = random.Random(3)
+    for _ in range(300):
+        x = "".join(pick.choices("abc", k=pick.randint(0, 90)))
+        y = x[4:40] + "b" + x[44:] if pick.random() < 0.6 else "".join(pick.choices("abc", k=pick.randint(0, 90)))
+        found = distance(x, y)
+        assert [operator.within_distance(x, y, most) for most in (found - 1, found, found + 1)] == [False, True, True]
+
+
 def test_counts_columns_and_missing_ids(spark):
     rows = [(1, "a b\na b\n", 5), (None, "a b\nc d", 6), (3, None, 7), (4, LONG * 60, 8), (5, "x y\nz z", 0), (5, "x y\nz z", 0),
             (6, "z z\nx", 0)]

@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -28,6 +29,14 @@ def test_stages_leave_further_columns_as_they_are(spark, root, name, stage):
         assert [row[c] for c in CLASHING] == [f"{c}{row.doc_id}" for c in CLASHING]
 
 
+def test_line_stage_finds_pairs_among_many_lines_that_share_most_words(spark, root):
+    shared = " ".join(f"common{i}" for i in range(12))
+    own = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(80)]
+    texts = [text for word in own for text in (f"{shared} {word}", f"{shared} {word[:-1]}")]
+    left = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), root).orderBy("doc_id").collect()
+    assert [r.text for r in left] == [text for word in own for text in (f"{shared} {word}", "")]
+
+
 def test_whole_run_keeps_clean_documents_and_decodes_them(spark, root):
     rows = corpus_pipeline.run(spark, root).collect()
     stored = spark.read.parquet(f"{root}/documents.parquet").count()

@@ -209,8 +209,9 @@ def stream_live_standings(spark: SparkSession, root: str, target: str | None = N
 
 # --- landing responses ------------------------------------------------------------
 
-# Logged responses carry their landing folder keys as partition columns, so a
-# batch reads back only the leagues it touches.
+# Logged responses carry their landing folder keys. The log is partitioned by
+# league alone, so a batch reads back only the leagues it touches, without a
+# folder for every league and day.
 LOGGED_RESPONSE_SCHEMA = T.StructType(RESPONSE_SCHEMA.fields + [
     T.StructField("_league", T.StringType()), T.StructField("_run_date", T.DateType())])
 
@@ -223,7 +224,7 @@ def land_stream(spark: SparkSession, responses: DataFrame, target: str) -> None:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumns({"_league": F.upper("competition_code"),
                                    "_run_date": F.to_date("requested_at")})
-        _log(keyed, log_root, batch_id, ["_league", "_run_date"])
+        _log(keyed.repartition("_league", "_run_date"), log_root, batch_id, ["_league"])
         keys = keyed.select(F.col("_league").alias("league_code"),
                             F.col("_run_date").alias("run_date")).distinct()
         leagues = [k[0] for k in _touched(keys, ["league_code"])]
@@ -231,9 +232,10 @@ def land_stream(spark: SparkSession, responses: DataFrame, target: str) -> None:
         seen = (_read_log(spark, log_root, LOGGED_RESPONSE_SCHEMA)
                 .where(_in("_league", leagues) & _in("_run_date", days)).drop("_league", "_run_date"))
         winners = _landing_winners(seen).join(keys, ["league_code", "run_date"], "left_semi")
-        lines = landing_lines(winners)
+        lines = landing_lines(winners).persist()
         if not lines.isEmpty():
             K.land_records(lines, raw)
+        lines.unpersist()
 
     _run(responses, f"{target}/_checkpoint", on_batch)
 

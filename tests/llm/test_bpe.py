@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -44,5 +45,15 @@ def test_merges_take_the_lowest_rank_and_then_the_leftmost_pair():
         assert bpe.encode_piece(piece, ranks) == plain_merges(piece, ranks)
 
 
+def test_remembered_pieces_take_little_memory():
+    pieces = bpe._Pieces({str(i).encode(): i for i in range(350_000)})
+    tracemalloc.start()
+    for i in range(350_000):
+        assert pieces[str(i)] == i.to_bytes(4, "little")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25_000_000
+
+
 def test_empty_table(spark, ranks):
     assert empty(spark).select(bpe.decode(bpe.encode(F.col("text"), ranks), ranks)).collect() == []

@@ -20,8 +20,8 @@ from touchline.llm.columns import arrow_function
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-#: Encoded pieces a Python worker remembers before it starts over.
-REMEMBERED_PIECES = 400_000
+#: Encoded pieces a Python worker remembers before it starts over, about 20 MB. An executor has up to two workers a core.
+REMEMBERED_PIECES = 100_000
 
 #: Characters from which a text is split piece by piece instead of all at once.
 LONG_TEXT = 1 << 20

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from rows import PASSAGE, TEXTS, documents, empty
 
@@ -88,6 +89,13 @@ def test_pairs_are_found_among_many_lines_that_share_most_words(spark):
     assert [r.n_removed for r in left] == [0, 1] * 80
 
 
+def test_unlike_lines_that_end_in_a_sign_share_no_key():
+    # Made-up table rows; the last sign leaves an empty word.
+    rows = [" | ".join(f"{name}{i}" for i in range(12)) + " |" for name in ("red", "green", "blue")]
+    keys = [set(x) for x in operator.line_keys(pa.array(rows + ["\0\0\0 first", "\0\0\0 other text"])).to_pylist()]
+    assert all(a.isdisjoint(b) for a, b in combinations(keys, 2))
+
+
 def test_distance_within_a_limit_equals_the_whole_table():
     pick = random.Random(3)
     for _ in range(300):

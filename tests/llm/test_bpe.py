@@ -45,6 +45,19 @@ def test_merges_take_the_lowest_rank_and_then_the_leftmost_pair():
         assert bpe.encode_piece(piece, ranks) == plain_merges(piece, ranks)
 
 
+def test_many_pieces_are_merged_together_as_each_alone(monkeypatch):
+    pick = random.Random(4)
+    for _ in range(30):
+        tokens = {bytes(pick.choices(b"abc", k=pick.randrange(2, 6))) for _ in range(25)}
+        ranks = {b"a": 0, b"b": 1, b"c": 2} | dict(zip(sorted(tokens), pick.sample(range(3, 60_000), len(tokens)), strict=True))
+        pieces = {bytes(pick.choices(b"abc", k=pick.randrange(1, 40))).decode() for _ in range(200)}
+        texts = [[piece for piece in pieces if piece.encode() not in ranks], []]
+        want = [b"".join(r.to_bytes(4, "little") for piece in text for r in plain_merges(piece.encode(), ranks)) for text in texts]
+        with monkeypatch.context() as patch:
+            patch.setattr(bpe, "encode_piece", None)
+            assert bpe._Pieces(ranks).joined(texts) == want
+
+
 def test_remembered_pieces_take_little_memory():
     pieces = bpe._Pieces({str(i).encode(): i for i in range(350_000)})
     tracemalloc.start()

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from rows import documents, empty
 
@@ -56,6 +57,18 @@ def test_frequent_anchors_and_many_shards_change_nothing(spark, monkeypatch):
     assert found(passages.drop_repeated_passages(rows)) == plain({i: t.encode() for i, t in enumerate(texts)}, 50)
 
 
+def test_texts_that_share_a_phrase_shorter_than_a_string_are_not_sorted():
+    pick = random.Random(2)
+    own = lambda: bytes(pick.choices(b"abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = [own() + b"this phrase is in every text" + own() for _ in range(50)]
+    texts.append(texts[0][20:])
+    group = pa.table({"id": range(51), "block": [0] * 51, "text": pa.array(texts, pa.binary())})
+    data, edges = passages._bytes(group["text"])
+    shared = passages._shared(passages._pieces(group, data, edges, *passages._runs(data, edges, 50), 50))
+    assert len(set(shared["id"].to_pylist())) > 10
+    assert set(passages._alike_beside_anchor(shared, 50)["id"].to_pylist()) == {0, 50}
+
+
 def test_odd_texts_other_columns_and_an_empty_table(spark):
     rows = documents(spark)
     want = plain({r.doc_id: (r.text or "").encode() for r in rows.collect()}, 50)

@@ -113,6 +113,7 @@ def _sent(group: pa.Table, anchors: pa.Table, length: int, shards: int) -> pa.Ta
 def _settled(group: pa.Table, length: int) -> pa.Table:
     """All spans that a shard finds or was told of, packed by block."""
     table, copies = _first_copies(_shared(pa.concat_tables(_unpacked(part) for part in group["pieces"])))
+    table = pa.concat_tables([table.slice(0, 0), *(_alike_beside_anchor(part, length) for part in _parts(table))])
     spans = pa.concat_tables([*(_unpacked(part) for part in group["decided"]), copies,
                               *(_repeated(part, length) for part in _parts(table))])
     block = spans["block"].to_numpy()
@@ -171,9 +172,8 @@ def _places(length: int) -> int:
     return length - _anchor_bytes(length) + 1
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """Least hash of an anchor's bytes within each string of ``length`` bytes."""
-    places = _places(length)
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the anchor that starts at each byte, for strings of ``length`` bytes."""
     part = (data.astype(np.uint64) + np.uint64(1)) * ODD
     part ^= part >> np.uint64(29)
     size = 1
@@ -184,6 +184,12 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
         size += step
     part *= ODD
     part ^= part >> np.uint64(29)
+    return part
+
+
+def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """Least hash of an anchor's bytes within each string of ``length`` bytes."""
+    places, part = _places(length), _hashes(data, length)
     size = 1
     while 2 * size <= places:
         part = np.minimum(part[:-size], part[size:])
@@ -286,6 +292,40 @@ def _shared(table: pa.Table) -> pa.Table:
     return table.filter(pa.array(np.repeat(several, np.diff(new, append=len(anchor)))))
 
 
+def _alike_beside_anchor(table: pa.Table, length: int) -> pa.Table:
+    """Pieces that may share a string with another document: those with the same bytes before or after their anchor.
+
+    A string is longer than its anchor, and at least half of its other bytes are on one side. ``table`` has
+    all pieces of its anchors.
+    """
+    data, edges = _bytes(table["text"])
+    ids, anchor, size = table["id"].to_numpy(), table["anchor"].to_numpy(), _anchor_bytes(length)
+    half = (length - size + 1) // 2
+    hashes = (_hashes(data, length) >> np.uint64(32)).astype(np.uint32)
+    at = np.flatnonzero(hashes == np.repeat(anchor, np.diff(edges))[:len(hashes)])
+    piece = np.searchsorted(edges, at, "right") - 1
+    inside = at + size <= edges[piece + 1]
+    at, piece = at[inside], piece[inside]
+    # Strings that were dealt out singly have another anchor than one of their parts, and stay.
+    alike = np.ones(table.num_rows, bool)
+    alike[piece] = False
+    for start in (at - half, at + size):
+        fits = (start >= edges[piece]) & (start + half <= edges[piece + 1])
+        near, of = start[fits], piece[fits]
+        if not len(of):
+            continue
+        key = anchor[of].astype(np.uint64)
+        for i in range(half):
+            key = (key ^ data[near + i]) * ODD
+            key ^= key >> np.uint64(31)
+        order = np.argsort(key)
+        key, of = key[order], of[order]
+        new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        several = np.minimum.reduceat(ids[of], new) < np.maximum.reduceat(ids[of], new)
+        alike[of[np.repeat(several, np.diff(new, append=len(of)))]] = True
+    return table.filter(pa.array(alike))
+
+
 def _parts(table: pa.Table) -> Iterator[pa.Table]:
     """Slices of about ``SORTED_BYTES``; pieces with one anchor stay together."""
     anchor = table["anchor"].to_numpy()

@@ -2,6 +2,7 @@ import os
 import random
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -68,5 +69,16 @@ def test_remembered_pieces_take_little_memory():
     assert peak < 25_000_000
 
 
+def test_results_of_a_batch_leave_in_small_parts(ranks, monkeypatch):
+    # A column function is replaced by the function over batches that Spark would run.
+    monkeypatch.setattr(F, "arrow_udf", lambda run, result: lambda column: run)
+    texts = [f"{i} some words of a text " * 200 for i in range(1000)]
+    ids = list(bpe.encode("text", ranks)(iter([pa.array(texts)])))
+    decoded = list(bpe.decode("ids", ranks)(iter([pa.concat_arrays(ids)])))
+    assert pa.concat_arrays(decoded).to_pylist() == [text.encode() for text in texts]
+    for parts in (ids, decoded):
+        assert max(part.nbytes for part in parts) * 8 < sum(part.nbytes for part in parts)
+
+
 def test_empty_table(spark, ranks):
     assert empty(spark).select(bpe.decode(bpe.encode(F.col("text"), ranks), ranks)).collect() == []

@@ -69,3 +69,17 @@ def test_the_forest_does_not_depend_on_how_rows_are_stored(spark):
     first, second = (M.predict(M.fit(rows.repartition(n), M.FOREST, 120), rows, ["position"]).orderBy("position").collect()
                      for n in (1, 7))
     assert first == second
+
+
+def test_form_is_computed_once_for_training_and_scoring(spark, root, monkeypatch, capsys):
+    compute, found = P.FT.form_features, []
+
+    def computed(*args, **kwargs):
+        found.append(compute(*args, **kwargs))
+        return found[-1]
+
+    monkeypatch.setattr(P.FT, "form_features", computed)
+    P.predict_fixtures(spark, root)
+    assert len(found) == 1
+    found[0].explain()
+    assert "Window" not in capsys.readouterr().out
